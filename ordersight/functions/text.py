@@ -43,4 +43,4 @@ def lenient_price(text: Column, strip: bool = True) -> Column:
 def strict_date(text: Column, strip: bool = True) -> Column:
     """yyyy-MM-dd text that names a real calendar day, else NULL."""
     t = _strip_spaces(text) if strip else text
-    return F.when(t.rlike(ISO_DATE), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))

@@ -11,9 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersight.operators import derive
-from ordersight.plans import reports
-from ordersight.sources.tables import read_order_lines, read_yearly_order_lines
+from pyspark.sql import types as T
+
+from ordersight.operators import baskets, clean, derive, parse, sequence
+from ordersight.plans import customers, models, payments, publish, reports, sketches, trends, views
+from ordersight.schema import ORDER_SCHEMA
+from ordersight.session import run_dir
+from ordersight.sources import messages
+from ordersight.sources.messages import file_message_stream
+from ordersight.sources.tables import ORDER_MESSAGES, read_order_lines, read_order_messages, read_yearly_order_lines
+from ordersight.streaming import dedupe, landing, running, sales_stream, upsert_stream
+from ordersight.streaming.common import BACKFILL_TRIGGER, run_to_completion
+
+STORED_SALES_SCHEMA = T.StructType([*ORDER_SCHEMA.fields, T.StructField("order_year", T.IntegerType(), True)])
 
 
 def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,3 +151,233 @@ def am_pm_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def website_free_and_cheap_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per website: total revenue, paid sub-dollar units and paid free units."""
     return reports.website_free_and_cheap_units(_sales(spark, tables_dir))
+
+
+# ------------------------------------------------------------- more analyses
+
+def daily_sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid revenue, units and lines per day."""
+    return trends.daily_sales_trend(_sales(spark, tables_dir))
+
+
+def monthly_category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid revenue and units per category and month."""
+    return trends.monthly_category_sales(_sales(spark, tables_dir))
+
+
+def category_units_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid units per category and year with the change from the year before."""
+    return trends.category_units_year_over_year(_yearly(spark, tables_dir))
+
+
+def hourly_sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid units and revenue per parsed hour of day."""
+    return trends.hourly_sales_profile(_sales(spark, tables_dir))
+
+
+def payment_failure_rate_by_website(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure rate per website and payment type."""
+    return payments.payment_failure_rate_by_website(_sales(spark, tables_dir))
+
+
+def failure_reasons_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed payments per payment type and reason."""
+    return payments.failure_reasons_by_payment_type(_sales(spark, tables_dir))
+
+
+def payment_type_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each payment type's share of a country's paid revenue."""
+    return payments.payment_type_revenue_share(_sales(spark, tables_dir))
+
+
+def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile row per customer."""
+    return customers.customer_order_summary(_sales(spark, tables_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of each first-purchase month active in later months."""
+    return customers.customer_cohort_retention(_sales(spark, tables_dir))
+
+
+def customers_in_many_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids seen with several countries or names."""
+    return customers.customers_in_many_countries(_sales(spark, tables_dir))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers clustered into spending segments."""
+    return customers.customer_segments(_sales(spark, tables_dir))
+
+
+def approx_distinct_customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct paying customers per country."""
+    return sketches.approx_distinct_customers_by_country(_sales(spark, tables_dir))
+
+
+def approx_line_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate percentiles of paid line amounts per country."""
+    return sketches.approx_line_amount_quantiles(_sales(spark, tables_dir))
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product names holding at least one percent of paid units."""
+    return sketches.approx_top_products(_sales(spark, tables_dir))
+
+
+def product_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders containing both products, per co-occurring product pair."""
+    return baskets.product_pair_counts(_sales(spark, tables_dir))
+
+
+def frequent_product_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product sets bought together in at least half a percent of paid orders."""
+    return baskets.frequent_product_sets(_sales(spark, tables_dir))
+
+
+def payment_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure probability of each 2021 payment transaction, from a model of earlier years."""
+    return models.payment_failure_model(_sales(spark, tables_dir))
+
+
+def category_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next month's paid units per category."""
+    return models.category_demand_forecast(_sales(spark, tables_dir))
+
+
+def limit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Any fifteen order lines, unordered."""
+    return _sales(spark, tables_dir).limit(15)
+
+
+def sql_over_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first ad-hoc query users ran, over the export-named views."""
+    return views.sql_over_views(spark, _sales(spark, tables_dir), _yearly(spark, tables_dir), views.EXAMPLE_SQL)
+
+
+# ------------------------------------------------------------------ messages
+
+def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_order_messages(spark, tables_dir)
+
+
+def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return file_message_stream(spark, tables_dir, file_glob=f"{ORDER_MESSAGES}.parquet")
+
+
+def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broker records as key and value text."""
+    return messages.decode_messages(_messages(spark, tables_dir))
+
+
+def parse_order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each message split into the 17 order-line text fields."""
+    return parse.parse_order_messages(_messages(spark, tables_dir))
+
+
+def lenient_numeric_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity and price text of each message and their lenient casts."""
+    return clean.lenient_numeric_cast(_messages(spark, tables_dir))
+
+
+def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean every message once, writing the sales table (accepted lines) and the
+    quarantine (rejected messages with a reason) as one outcome-partitioned
+    folder; returns the accepted lines read back."""
+    out = run_dir(spark, "clean_orders")
+    cleaned = sales_stream.cleaned_for_storage(clean.clean_messages(_messages(spark, tables_dir)))
+    cleaned.write.mode("overwrite").partitionBy("outcome").parquet(out)
+    return sales_stream.read_sales(spark, out)
+
+
+def reject_reasons_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected messages counted by the first reason they fail."""
+    return clean.reject_reasons_summary(clean.clean_messages(_messages(spark, tables_dir)))
+
+
+def partition_offsets_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: counts, offset and time ranges, out-of-order arrivals."""
+    return sequence.partition_offsets_summary(_messages(spark, tables_dir))
+
+
+def merge_orders_into_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the accepted lines, one micro-batch at a time, into a table keyed by
+    payment transaction, then write the merged table; returns it read back."""
+    out = run_dir(spark, "merge_orders_into_sales")
+    query = upsert_stream.merge_order_stream(
+        _message_stream(spark, tables_dir), f"{out}/batches", f"{out}/checkpoint", trigger=BACKFILL_TRIGGER
+    )
+    run_to_completion(query)
+    upsert_stream.compact(spark, f"{out}/batches", f"{out}/merged")
+    return upsert_stream.read_merged(spark, f"{out}/merged")
+
+
+def dedupe_order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages with re-sent copies dropped, keeping each set's earliest copy."""
+    out = run_dir(spark, "dedupe_order_messages")
+    query = dedupe.dedupe_order_stream(
+        _message_stream(spark, tables_dir), f"{out}/batches", f"{out}/checkpoint", trigger=BACKFILL_TRIGGER
+    )
+    run_to_completion(query)
+    return dedupe.read_deduplicated(spark, f"{out}/batches")
+
+
+def land_order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every message as raw key and value text in a CSV folder; returns the folder read back."""
+    out = run_dir(spark, "land_order_stream")
+    query = landing.land_order_stream(
+        _message_stream(spark, tables_dir), f"{out}/landed", f"{out}/checkpoint", trigger=BACKFILL_TRIGGER
+    )
+    run_to_completion(query)
+    return landing.read_landed(spark, f"{out}/landed")
+
+
+def stream_orders_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the message stream into the sales table and quarantine; returns the sales table."""
+    out = run_dir(spark, "stream_orders_to_sales")
+    query = sales_stream.stream_orders_to_sales(
+        _message_stream(spark, tables_dir), f"{out}/cleaned", f"{out}/checkpoint", trigger=BACKFILL_TRIGGER
+    )
+    run_to_completion(query)
+    return sales_stream.read_sales(spark, f"{out}/cleaned")
+
+
+def _running(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
+    out = run_dir(spark, name)
+    query = running.write_result_table(
+        build(_message_stream(spark, tables_dir)), f"{out}/result", f"{out}/checkpoint", trigger=BACKFILL_TRIGGER
+    )
+    run_to_completion(query)
+    return running.read_result_table(spark, f"{out}/result")
+
+
+def streaming_sales_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running paid revenue per country from the message stream."""
+    return _running(spark, tables_dir, "streaming_sales_by_country", running.sales_by_country_running)
+
+
+def streaming_website_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running paid, failed and other counts per website from the message stream."""
+    return _running(spark, tables_dir, "streaming_website_outcomes", running.website_outcomes_running)
+
+
+def message_counts_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages and value bytes per hour of broker time."""
+    return _running(spark, tables_dir, "message_counts_by_hour", running.message_counts_by_hour_running)
+
+
+# ------------------------------------------------------------ files and tables
+
+def store_sales_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the order lines partitioned by order year; returns the table read back."""
+    out = run_dir(spark, "store_sales_partitioned")
+    publish.store_sales_partitioned(_sales(spark, tables_dir), out)
+    return spark.read.schema(STORED_SALES_SCHEMA).parquet(out).select(*publish.stored_sales_columns())
+
+
+def publish_sales_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export all nineteen reports, one single-file CSV folder each; returns the
+    number of lines written per report folder."""
+    out = run_dir(spark, "publish_sales_reports")
+    publish.publish_sales_reports(_sales(spark, tables_dir), _yearly(spark, tables_dir), out)
+    return publish.exported_line_counts(spark, out)
