@@ -36,8 +36,8 @@ def lenient_price(text: Column, strip: bool = True) -> Column:
     """Plain decimal text rounded half up to cents as DECIMAL(10,2); NULL when malformed
     or wider than eight integer digits after rounding."""
     t = _strip_spaces(text) if strip else text
-    wide = t.try_cast("decimal(38,6)")
-    return F.when(t.rlike(PLAIN_DECIMAL), F.round(wide, 2).try_cast("decimal(10,2)"))
+    # Casting the full text straight to DECIMAL(10,2) rounds half up exactly once.
+    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("decimal(10,2)"))
 
 
 def strict_date(text: Column, strip: bool = True) -> Column:
