@@ -72,13 +72,17 @@ def clean_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "o
     (``accepted`` or ``rejected``). One projection over the input: no shuffle.
     """
     value_text = F.col("value").cast("string")
+    # The parsed record is expanded by a one-element ``inline`` (a Generate
+    # node): filters on the outcome stop above it, so each record is parsed
+    # once instead of once per field a pushed-down filter would reference.
     staged = messages.select(
         *keep,
         F.col("key").cast("string").alias("key"),
         value_text.alias("value"),
-        parse_record(value_text).alias("_record"),
+        F.inline(F.array(parse_record(value_text))),
     )
-    typed = staged.select(*keep, "key", "value", *clean_columns(F.col("_record")), F.col(f"_record.{CORRUPT}").alias(CORRUPT))
+    record = F.struct(*[F.col(n) for n in ORDER_FIELD_NAMES])
+    typed = staged.select(*keep, "key", "value", *clean_columns(record), F.col(CORRUPT))
     reason = reject_reason(F.col("value"), F.col(CORRUPT))
     return typed.withColumn(REASON, reason).withColumn(
         "outcome", F.when(F.col(REASON).isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))

@@ -31,7 +31,7 @@ def failure_features(sales: DataFrame) -> DataFrame:
     )
 
 
-def payment_failure_model(sales: DataFrame, split_date: str = "2021-01-01", max_iter: int = 40) -> DataFrame:
+def payment_failure_model(sales: DataFrame, split_date: str = "2021-01-01", max_iter: int = 12) -> DataFrame:
     """Train a gradient-boosted tree classifier of failed payments on lines before
     ``split_date`` and score the lines of that year; one probability per
     transaction id (the mean over its lines)."""
