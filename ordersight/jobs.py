@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ordersight.operators import baskets, clean, derive, parse, sequence
-from ordersight.plans import customers, models, payments, publish, reports, sketches, trends, views
+from ordersight.plans import customers, feed, models, payments, publish, rankings, reports, sketches, trends, views
 from ordersight.schema import ORDER_SCHEMA
 from ordersight.session import run_dir
 from ordersight.sources import messages
@@ -205,6 +205,16 @@ def customers_in_many_countries(spark: SparkSession, tables_dir: str) -> DataFra
     return customers.customers_in_many_countries(_sales(spark, tables_dir))
 
 
+def repeat_customer_rate_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each country's paying customers with two or more paid orders."""
+    return customers.repeat_customer_rate_by_country(_sales(spark, tables_dir))
+
+
+def category_revenue_rank_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's categories ranked by paid revenue."""
+    return rankings.category_revenue_rank_by_country(_sales(spark, tables_dir))
+
+
 def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers clustered into spending segments."""
     return customers.customer_segments(_sales(spark, tables_dir))
@@ -295,6 +305,11 @@ def reject_reasons_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.reject_reasons_summary(clean.clean_messages(_messages(spark, tables_dir)))
 
 
+def message_lateness_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted messages per UTC broker day and how many arrived late."""
+    return feed.message_lateness_by_day(_messages(spark, tables_dir))
+
+
 def partition_offsets_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: counts, offset and time ranges, out-of-order arrivals."""
     return sequence.partition_offsets_summary(_messages(spark, tables_dir))
