@@ -11,27 +11,39 @@ from ordersight.schema import ORDER_FIELD_NAMES
 from ordersight.sources.csv_files import single_file_export
 
 
-def publish_sales_reports(sales: DataFrame, yearly: DataFrame, root: str, names: list[str] | None = None) -> list[str]:
+def publish_sales_reports(
+    sales: DataFrame,
+    yearly: DataFrame,
+    root: str,
+    names: list[str] | None = None,
+    concurrent_jobs: int = 4,
+) -> list[str]:
     """Run the chosen reports (all by default) and export each to ``root/<name>``
     as one headerless CSV file in the report's order and column order.
 
     Each report reads only the columns it needs from the inputs, so a Parquet
     sales table is scanned column-pruned per report rather than cached whole.
-    Returns the folders written.
+    Up to ``concurrent_jobs`` exports are submitted at once from driver threads;
+    Spark schedules their tasks side by side, so small reports do not wait on
+    each other. Returns the folders written.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     chosen = names or list(REPORTS)
     unknown = [n for n in chosen if n not in REPORTS]
     if unknown:
         raise KeyError(f"unknown reports: {unknown}")
     inputs = {"sales": sales, "yearly": yearly, "time_sales": derive_time_sales(sales)}
-    written = []
-    for name in chosen:
+
+    def export(name: str) -> str:
         report = REPORTS[name]
         result = report.build(inputs[report.source])
         folder = f"{root.rstrip('/')}/{name}"
         single_file_export(result, folder, sort_columns(report.sort), report.export_columns)
-        written.append(folder)
-    return written
+        return folder
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        return list(pool.map(export, chosen))
 
 
 def store_sales_partitioned(sales: DataFrame, path: str, files_per_year: int = 8) -> None:
