@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersight.functions.money import failed, is_am, is_pm, line_amount, money, paid, revenue, round_money, units
+from ordersight.operators.relational import group_count_rows, group_count_values, group_revenue, top_k
 
 DEFAULT_YEARS = (2018, 2019, 2020, 2021)
 
@@ -41,12 +42,12 @@ def _desc(c: str):
 
 def sales_by_country(sales: DataFrame) -> DataFrame:
     """Paid revenue for every country (no order)."""
-    return sales.where(paid()).groupBy("country").agg(revenue().alias("sales"))
+    return group_revenue(sales.where(paid()), ["country"])
 
 
 def top_countries_by_sales(sales: DataFrame, k: int = 10) -> DataFrame:
     """The k countries with the highest paid revenue, highest first."""
-    return sales_by_country(sales).orderBy(_desc("sales"), *_asc("country")).limit(k)
+    return top_k(sales_by_country(sales), "sales", k, tie_keys=["country"])
 
 
 def category_units_in_country(sales: DataFrame, country: str = "China") -> DataFrame:
@@ -61,12 +62,7 @@ def category_units_in_country(sales: DataFrame, country: str = "China") -> DataF
 
 def payment_types_by_country(sales: DataFrame) -> DataFrame:
     """Paid line count for every (country, payment type) pair, sorted by the pair."""
-    return (
-        sales.where(paid())
-        .groupBy("country", "payment_type")
-        .agg(F.count(F.lit(1)).alias("transactions"))
-        .orderBy(*_asc("country", "payment_type"))
-    )
+    return group_count_rows(sales.where(paid()), ["country", "payment_type"]).orderBy(*_asc("country", "payment_type"))
 
 
 def product_totals(sales: DataFrame) -> DataFrame:
@@ -141,44 +137,27 @@ def top_products_by_year(yearly: DataFrame, years=DEFAULT_YEARS, k: int = 5) ->
 
 def busiest_hours(yearly: DataFrame) -> DataFrame:
     """Paid lines with a product name per hour of the yearly export, busiest first."""
-    return (
-        yearly.where(paid())
-        .groupBy("order_hour")
-        .agg(F.count("product_name").alias("transactions"))
-        .orderBy(_desc("transactions"), *_asc("order_hour"))
+    return group_count_values(yearly.where(paid()), ["order_hour"], "product_name").orderBy(
+        _desc("transactions"), *_asc("order_hour")
     )
 
 
 def busiest_dates(sales: DataFrame) -> DataFrame:
     """Paid lines with a product name per calendar day, busiest first (no limit)."""
-    return (
-        sales.where(paid())
-        .groupBy("order_date")
-        .agg(F.count("product_name").alias("transactions"))
-        .orderBy(_desc("transactions"), *_asc("order_date"))
+    return group_count_values(sales.where(paid()), ["order_date"], "product_name").orderBy(
+        _desc("transactions"), *_asc("order_date")
     )
 
 
 def category_transactions(sales: DataFrame, k: int = 10, ascending: bool = True) -> DataFrame:
     """The k categories with the fewest (or, descending, the most) paid lines."""
-    measure = F.col("transactions").asc_nulls_first() if ascending else _desc("transactions")
-    return (
-        sales.where(paid())
-        .groupBy("product_category")
-        .agg(F.count(F.lit(1)).alias("transactions"))
-        .orderBy(measure, *_asc("product_category"))
-        .limit(k)
-    )
+    counts = group_count_rows(sales.where(paid()), ["product_category"])
+    return top_k(counts, "transactions", k, descending=not ascending, tie_keys=["product_category"])
 
 
 def _top_customers(rows: DataFrame, k: int) -> DataFrame:
-    keys = ("customer_id", "customer_name", "country")
-    return (
-        rows.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("transactions"))
-        .orderBy(_desc("transactions"), *_asc(*keys))
-        .limit(k)
-    )
+    keys = ["customer_id", "customer_name", "country"]
+    return top_k(group_count_rows(rows, keys), "transactions", k, tie_keys=keys)
 
 
 def top_customers_successful(sales: DataFrame, k: int = 10) -> DataFrame:
@@ -192,12 +171,8 @@ def top_customers_failed(sales: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _top_website_countries(rows: DataFrame, k: int) -> DataFrame:
-    return (
-        rows.groupBy("country", "website")
-        .agg(F.count(F.lit(1)).alias("transactions"))
-        .orderBy(_desc("transactions"), *_asc("country", "website"))
-        .limit(k)
-    )
+    keys = ["country", "website"]
+    return top_k(group_count_rows(rows, keys), "transactions", k, tie_keys=keys)
 
 
 def website_country_successes(sales: DataFrame, k: int = 15) -> DataFrame:
@@ -212,13 +187,7 @@ def website_country_failures(sales: DataFrame, k: int = 15) -> DataFrame:
 
 def website_successes(sales: DataFrame, k: int = 15) -> DataFrame:
     """The k websites with the most paid lines."""
-    return (
-        sales.where(paid())
-        .groupBy("website")
-        .agg(F.count(F.lit(1)).alias("transactions"))
-        .orderBy(_desc("transactions"), *_asc("website"))
-        .limit(k)
-    )
+    return top_k(group_count_rows(sales.where(paid()), ["website"]), "transactions", k, tie_keys=["website"])
 
 
 def derive_time_sales(sales: DataFrame) -> DataFrame:

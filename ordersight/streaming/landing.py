@@ -17,21 +17,19 @@ from ordersight.sources.messages import decode_messages
 from ordersight.streaming.common import with_trigger
 
 
-def land_order_stream(
-    messages: DataFrame,
+def stream_csv_sink(
+    rows: DataFrame,
     path: str,
     checkpoint: str,
     trigger: dict | None = None,
     output_partitions: int | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Start landing every message as (key, value) text rows appended to ``path``.
+    """Start appending each micro-batch of ``rows`` to a headerless CSV folder.
 
     ``output_partitions`` gathers each micro-batch into that many files; by
-    default the source's own parallelism is kept, so landing scales with the
-    topic's partitions.
+    default the input's own parallelism is kept, so writing scales with it.
     """
-    rows = decode_messages(messages)
     if output_partitions:
         rows = rows.repartition(output_partitions)
     writer = rows.writeStream.format("csv").outputMode("append").option("checkpointLocation", checkpoint)
@@ -42,6 +40,18 @@ def land_order_stream(
     return with_trigger(writer, trigger).start(path)
 
 
+def land_order_stream(
+    messages: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    output_partitions: int | None = None,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Start landing every message as (key, value) text rows appended to ``path``."""
+    return stream_csv_sink(decode_messages(messages), path, checkpoint, trigger, output_partitions, query_name)
+
+
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """The landed folder as a batch table of key and value text."""
     return spark.read.schema(LANDED_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
