@@ -9,7 +9,6 @@ setting gets a fresh temporary folder, so tests and laptop runs work unchanged.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -40,6 +39,8 @@ def shared_root(spark: SparkSession) -> str:
     """
     configured = _configured_checkpoint_dir(spark)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -57,5 +58,5 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def table_path(tables_dir: str, name: str) -> str:
-    """Path of a named Parquet table inside a tables folder."""
-    return os.path.join(tables_dir, f"{name}.parquet") if "://" not in tables_dir else f"{tables_dir.rstrip('/')}/{name}.parquet"
+    """Path of a named Parquet table inside a tables folder (local path or URI)."""
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"

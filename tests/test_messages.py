@@ -62,6 +62,7 @@ def test_cleaned_values(cleaned):
 
 
 def test_lenient_numeric_cast(spark):
+    # Made-up order records that differ only in their qty and price text.
     rows = [("1,1,a,1,b,c,d,%s,%s,2021-01-01,9:00 AM,x,y,z,t,Y," % (q, p),) for q, p in
             [(" 7 ", " 2.345"), ("2.0", "abc"), ("-3", "123456789.1"), ("99999999999", "12345678.994"), ("", "")]]
     df = spark.createDataFrame([(r[0].encode(), i) for i, r in enumerate(rows)], "value binary, offset bigint")
