@@ -10,7 +10,6 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import types as T
 
 from ordersight.operators import baskets, clean, derive, parse, sequence

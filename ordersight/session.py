@@ -17,39 +17,48 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for sessions without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
-    value = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if value:
-        return value
+    sc = _context(spark)
+    if sc is not None:
+        value = sc.getConf().get(CHECKPOINT_CONF, None)
+        if value:
+            return value
     try:
         value = spark.conf.get(CHECKPOINT_CONF)
     except Exception:
         value = None
     if value:
         return value
-    return spark.sparkContext.getCheckpointDir()
+    return sc.getCheckpointDir() if sc is not None else None
 
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for this session's checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` when set. A local-mode session without it gets
-    a new temporary folder, which is also registered as the checkpoint folder.
-    Any other session without it is a configuration error.
+    Uses ``spark.checkpoint.dir`` when set (and registers it as the context's
+    checkpoint folder if only the session conf names it). A local-mode session
+    without it gets a new temporary folder, also registered as the checkpoint
+    folder. Any other session without it is a configuration error.
     """
+    sc = _context(spark)
     configured = _configured_checkpoint_dir(spark)
     if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
+        if sc is not None and not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; set it to a folder shared by all executors"
-        )
+    if sc is None or not sc.master.startswith("local"):
+        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; set it to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="ordersight-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
