@@ -214,6 +214,16 @@ def category_revenue_rank_by_country(spark: SparkSession, tables_dir: str) -> Da
     return rankings.category_revenue_rank_by_country(_sales(spark, tables_dir))
 
 
+def country_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country texts that differ only by case or surrounding spaces."""
+    return customers.country_name_variants(_sales(spark, tables_dir))
+
+
+def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least and greatest paid unit price per product and month."""
+    return trends.product_price_history(_sales(spark, tables_dir))
+
+
 def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers clustered into spending segments."""
     return customers.customer_segments(_sales(spark, tables_dir))

@@ -54,3 +54,16 @@ def hourly_sales_profile(sales: DataFrame) -> DataFrame:
         .groupBy(hour_of_day("order_time").alias("order_hour"))
         .agg(units().alias("qty"), revenue().alias("sales"))
     )
+
+
+def product_price_history(sales: DataFrame) -> DataFrame:
+    """Per product id and month: least and greatest unit price of paid lines, and their count."""
+    return (
+        sales.where(paid() & F.col("price").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("product_id", F.trunc("order_date", "month").alias("month"))
+        .agg(
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
+            F.count(F.lit(1)).alias("lines"),
+        )
+    )

@@ -24,7 +24,8 @@ LAZY_JOBS = [
     "category_units_year_over_year", "hourly_sales_profile", "payment_failure_rate_by_website",
     "failure_reasons_by_payment_type", "payment_type_revenue_share", "customer_order_summary",
     "customer_cohort_retention", "customers_in_many_countries", "repeat_customer_rate_by_country",
-    "category_revenue_rank_by_country", "approx_distinct_customers_by_country",
+    "category_revenue_rank_by_country", "country_name_variants", "product_price_history",
+    "approx_distinct_customers_by_country",
     "approx_line_amount_quantiles", "approx_top_products", "product_pair_counts",
     "decode_messages", "parse_order_messages", "lenient_numeric_cast", "reject_reasons_summary",
     "partition_offsets_summary", "message_lateness_by_day", "limit_rows",
