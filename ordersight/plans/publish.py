@@ -46,18 +46,26 @@ def publish_sales_reports(
         return list(pool.map(export, chosen))
 
 
-def store_sales_partitioned(sales: DataFrame, path: str, files_per_year: int = 8) -> None:
+def store_sales_partitioned(
+    sales: DataFrame,
+    path: str,
+    buckets_per_year: int | None = None,
+    max_records_per_file: int = 5_000_000,
+) -> None:
     """Write the order lines as Parquet partitioned by ``order_year``, replacing the table.
 
     Rows are shuffled on (year, a deterministic hash bucket), so a busy year is
-    written by ``files_per_year`` tasks instead of one, and each task writes one
-    file per partition it holds. The hash makes a retried task write the same rows.
+    spread over ``buckets_per_year`` buckets (default: the session's shuffle
+    partitions) instead of landing in one task; ``max_records_per_file`` caps
+    the size of each file. The hash makes a retried task write the same rows.
     """
+    buckets = buckets_per_year or int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     with_year = derive_order_year(sales)
-    bucket = F.pmod(F.xxhash64(*ORDER_FIELD_NAMES), F.lit(files_per_year))
+    bucket = F.pmod(F.xxhash64(*ORDER_FIELD_NAMES), F.lit(buckets))
     (
         with_year.repartition("order_year", bucket)
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("order_year")
         .parquet(path)
     )

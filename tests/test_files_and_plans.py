@@ -80,8 +80,8 @@ def test_typed_scan_matches_headers_by_name(spark, sales, scratch_dir):
 
 def test_partitioned_store_prunes_and_replaces(spark, sales, scratch_dir):
     path = os.path.join(scratch_dir, "sales_by_year")
-    publish.store_sales_partitioned(sales, path, files_per_year=2)
-    publish.store_sales_partitioned(sales, path, files_per_year=2)
+    publish.store_sales_partitioned(sales, path, buckets_per_year=2)
+    publish.store_sales_partitioned(sales, path, buckets_per_year=2)
     stored = spark.read.parquet(path)
     assert stored.count() == sales.count()
     one_year = stored.where(F.col("order_year") == 2021)
