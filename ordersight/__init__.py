@@ -16,4 +16,3 @@ Layout:
 * ``ordersight.jobs``       -- ready-to-run jobs taking ``(spark, tables_dir)``
 """
 
-__all__ = ["schema"]

@@ -8,7 +8,6 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from ordersight.functions.money import line_amount
 from ordersight.operators import relational as rel
 from ordersight.plans import reports
 from ordersight.sources.tables import read_order_lines
