@@ -31,7 +31,9 @@ def failure_features(sales: DataFrame) -> DataFrame:
     )
 
 
-def payment_failure_model(sales: DataFrame, split_date: str = "2021-01-01", max_iter: int = 12) -> DataFrame:
+def payment_failure_model(
+    sales: DataFrame, split_date: str = "2021-01-01", max_iter: int = 10, max_depth: int = 4
+) -> DataFrame:
     """Train a gradient-boosted tree classifier of failed payments on lines before
     ``split_date`` and score the lines of that year; one probability per
     transaction id (the mean over its lines)."""
@@ -54,7 +56,7 @@ def payment_failure_model(sales: DataFrame, split_date: str = "2021-01-01", max_
         StringIndexer(inputCols=list(CATEGORICAL), outputCols=indexed, handleInvalid="keep"),
         Imputer(inputCols=list(NUMERIC), outputCols=imputed, strategy="median"),
         VectorAssembler(inputCols=indexed + imputed, outputCol="features", handleInvalid="keep"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=5, maxBins=max_bins, seed=11),
+        GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth, maxBins=max_bins, seed=11),
     ]
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(score).select(
