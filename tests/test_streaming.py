@@ -155,3 +155,24 @@ def test_upsert_does_not_depend_on_batches(spark, tables_small, feed, scratch_di
     assert merged == Counter(tuple(r) for r in once.collect())
     ids = accepted.where(F.col("payment_txn_id").isNotNull()).select("payment_txn_id").distinct().count()
     assert sum(merged.values()) == ids
+
+
+def test_default_processing_time_trigger_lands_the_first_batch(spark, tables_small, feed, scratch_dir):
+    import time
+
+    folder, staged = feed
+    for p in staged:
+        release(p)
+    out, ckpt = os.path.join(scratch_dir, "landed"), os.path.join(scratch_dir, "ckpt")
+    # Without a per-trigger file limit the first micro-batch, which starts at
+    # once, takes every file; the next one would only start 1800 seconds later.
+    query = landing.land_order_stream(file_message_stream(spark, folder), out, ckpt)
+    try:
+        deadline = time.monotonic() + 120
+        while query.lastProgress is None and time.monotonic() < deadline:
+            time.sleep(0.5)
+        progress = query.lastProgress
+    finally:
+        query.stop()
+    assert progress is not None and query.status["isTriggerActive"] is False
+    assert landing.read_landed(spark, out).count() == read_order_messages(spark, tables_small).count()
