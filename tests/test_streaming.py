@@ -176,3 +176,16 @@ def test_default_processing_time_trigger_lands_the_first_batch(spark, tables_sma
         query.stop()
     assert progress is not None and query.status["isTriggerActive"] is False
     assert landing.read_landed(spark, out).count() == read_order_messages(spark, tables_small).count()
+
+
+def test_landed_text_cleans_to_the_same_sales_and_report(spark, tables_small, feed, scratch_dir):
+    folder, staged = feed
+    for p in staged:
+        release(p)
+    out, ckpt = os.path.join(scratch_dir, "landed"), os.path.join(scratch_dir, "ckpt")
+    _run(landing.land_order_stream(_stream(spark, folder), out, ckpt, trigger=BACKFILL_TRIGGER))
+    from_landed = clean.accepted_orders(clean.clean_messages(landing.read_landed(spark, out), keep=()), keep=())
+    direct = clean.accepted_orders(clean.clean_messages(read_order_messages(spark, tables_small)), keep=())
+    assert Counter(tuple(r) for r in from_landed.collect()) == Counter(tuple(r) for r in direct.collect())
+    from ordersight.plans.reports import top_countries_by_sales
+    assert top_countries_by_sales(from_landed).collect() == top_countries_by_sales(direct).collect()
