@@ -8,23 +8,23 @@ WITH raw AS (
   FROM raw
 ), trimmed AS (
   SELECT "partition", "offset", "timestamp", key, v, f,
-    NULLIF(trim(f[1]), '') AS t_order_id,
-    NULLIF(trim(f[2]), '') AS t_customer_id,
-    NULLIF(trim(f[3]), '') AS t_customer_name,
-    NULLIF(trim(f[4]), '') AS t_product_id,
-    NULLIF(trim(f[5]), '') AS t_product_name,
-    NULLIF(trim(f[6]), '') AS t_product_category,
-    NULLIF(trim(f[7]), '') AS t_payment_type,
-    NULLIF(trim(f[8]), '') AS t_qty,
-    NULLIF(trim(f[9]), '') AS t_price,
-    NULLIF(trim(f[10]), '') AS t_order_date,
-    NULLIF(trim(f[11]), '') AS t_order_time,
-    NULLIF(trim(f[12]), '') AS t_country,
-    NULLIF(trim(f[13]), '') AS t_city,
-    NULLIF(trim(f[14]), '') AS t_website,
-    NULLIF(trim(f[15]), '') AS t_payment_txn_id,
-    NULLIF(trim(f[16]), '') AS t_payment_txn_success,
-    NULLIF(trim(f[17]), '') AS t_failure_reason
+    NULLIF(trim(f[1], ' '), '') AS t_order_id,
+    NULLIF(trim(f[2], ' '), '') AS t_customer_id,
+    NULLIF(trim(f[3], ' '), '') AS t_customer_name,
+    NULLIF(trim(f[4], ' '), '') AS t_product_id,
+    NULLIF(trim(f[5], ' '), '') AS t_product_name,
+    NULLIF(trim(f[6], ' '), '') AS t_product_category,
+    NULLIF(trim(f[7], ' '), '') AS t_payment_type,
+    NULLIF(trim(f[8], ' '), '') AS t_qty,
+    NULLIF(trim(f[9], ' '), '') AS t_price,
+    NULLIF(trim(f[10], ' '), '') AS t_order_date,
+    NULLIF(trim(f[11], ' '), '') AS t_order_time,
+    NULLIF(trim(f[12], ' '), '') AS t_country,
+    NULLIF(trim(f[13], ' '), '') AS t_city,
+    NULLIF(trim(f[14], ' '), '') AS t_website,
+    NULLIF(trim(f[15], ' '), '') AS t_payment_txn_id,
+    NULLIF(trim(f[16], ' '), '') AS t_payment_txn_success,
+    NULLIF(trim(f[17], ' '), '') AS t_failure_reason
   FROM split
 ), typed AS (
   SELECT "partition", "offset", "timestamp", key, v, f,

@@ -1,5 +1,5 @@
 WITH v AS (
-  SELECT lower(trim(country)) AS country_key, country, COUNT(*) AS lines
+  SELECT lower(trim(country, ' ')) AS country_key, country, COUNT(*) AS lines
   FROM order_lines WHERE country IS NOT NULL
   GROUP BY 1, 2
 )

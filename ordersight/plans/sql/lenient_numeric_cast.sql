@@ -10,7 +10,7 @@ WITH raw AS (
   SELECT "partition", "offset", NULLIF(f[8], '') AS qty_text, NULLIF(f[9], '') AS price_text FROM split
 )
 SELECT "partition", "offset", qty_text,
-  CASE WHEN regexp_full_match(trim(qty_text), '[+-]?[0-9]+') THEN TRY_CAST(trim(qty_text) AS INTEGER) END AS qty,
+  CASE WHEN regexp_full_match(trim(qty_text, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(qty_text, ' ') AS INTEGER) END AS qty,
   price_text,
-  CASE WHEN regexp_full_match(trim(price_text), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(price_text) AS DECIMAL(10,2)) END AS price
+  CASE WHEN regexp_full_match(trim(price_text, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(price_text, ' ') AS DECIMAL(10,2)) END AS price
 FROM texts

@@ -43,6 +43,7 @@ CASES = [
     ("lower_status", "t1", variant(payment_txn_success="y"), None),
     ("quoted_empty_reason", "t1", GOOD + '""', None),
     ("missing_id", "t1", variant(order_id=""), "null_order_id"),
+    ("tab_country", "t1", variant(country="\tChina"), None),
 ]
 
 

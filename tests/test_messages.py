@@ -57,6 +57,7 @@ def test_cleaned_values(cleaned):
     assert cleaned[115]["qty"] == 3
     assert cleaned[119]["payment_txn_success"] == "y"
     assert cleaned[120]["failure_reason"] is None
+    assert cleaned[122]["country"] == "\tChina"
     good = cleaned[100]
     assert [good[c] for c in ("order_id", "qty", "price", "order_time")] == [1, 5, D("2.00"), "9:15 AM"]
 
