@@ -22,19 +22,43 @@ def basket_items(sales: DataFrame) -> DataFrame:
     )
 
 
-def product_pair_counts(sales: DataFrame) -> DataFrame:
+def product_pair_counts(sales: DataFrame, items_per_split: int = 256) -> DataFrame:
     """Orders containing both products, for every co-occurring pair (a < b).
 
-    An equi-join of basket items on the order with ``a < b`` emits each pair of
-    an order once; the per-pair count is then a partial and final aggregate.
-    The output itself holds every co-occurring pair, so the join emits no more
-    than one row per (order, pair) it has to count. Adaptive execution splits
-    an oversized order across tasks (skew join).
+    Basket items are joined with themselves on the order. An order's pairs are
+    what the output must count, so they are emitted once per (order, pair) and
+    summed with a partial and final aggregate. A large order would still put
+    all of its pairs into one task, so an order with more than
+    ``items_per_split`` distinct products is split: its left-hand items are
+    spread over ``ceil(n / items_per_split)`` hash splits and its right-hand
+    items are copied to every split, so each task pairs at most
+    ``items_per_split`` items with the order's n items. Orders below the
+    threshold are not copied.
     """
     items = basket_items(sales)
-    left = items.select("order_id", F.col("product_id").alias("product_a"))
-    right = items.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = left.join(right, "order_id").where(F.col("product_a") < F.col("product_b"))
+    # Only orders above the threshold get splits; the set of such orders is a
+    # partial-aggregated count, and Spark's size-checked join selection
+    # broadcasts it when it is small (usually it is empty).
+    large = (
+        items.groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > F.lit(items_per_split))
+    )
+    sized = items.join(large, "order_id", "left").withColumn(
+        "splits",
+        F.when(F.col("_n").isNull(), F.lit(1)).otherwise(F.ceil(F.col("_n") / F.lit(items_per_split))).cast("int"),
+    )
+    left = sized.select(
+        "order_id",
+        F.pmod(F.xxhash64("product_id"), F.col("splits")).cast("int").alias("split"),
+        F.col("product_id").alias("product_a"),
+    )
+    right = sized.select(
+        "order_id",
+        F.explode(F.sequence(F.lit(0), F.col("splits") - 1)).alias("split"),
+        F.col("product_id").alias("product_b"),
+    )
+    pairs = left.join(right, ["order_id", "split"]).where(F.col("product_a") < F.col("product_b"))
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
 
 

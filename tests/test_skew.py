@@ -55,6 +55,8 @@ def test_pair_counts_exact_with_a_hot_order(skewed):
             want[(a, c)] += 1
     got = {(a, b): n for a, b, n in baskets.product_pair_counts(skewed).collect()}
     assert got == dict(want)
+    split = {(a, b): n for a, b, n in baskets.product_pair_counts(skewed, items_per_split=7).collect()}
+    assert split == dict(want)
 
 
 def test_customer_summary_exact_with_a_hot_customer(skewed):
