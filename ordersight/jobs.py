@@ -189,6 +189,11 @@ def payment_type_revenue_share(spark: SparkSession, tables_dir: str) -> DataFram
     return payments.payment_type_revenue_share(_sales(spark, tables_dir))
 
 
+def partially_failed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders with both paid and failed lines, with each outcome's lines and amounts."""
+    return payments.partially_failed_orders(_sales(spark, tables_dir))
+
+
 def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One profile row per customer."""
     return customers.customer_order_summary(_sales(spark, tables_dir))

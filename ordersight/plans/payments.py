@@ -44,3 +44,24 @@ def payment_type_revenue_share(sales: DataFrame) -> DataFrame:
     country_sum = F.sum("_sum").over(Window.partitionBy("country"))
     share = F.when(country_sum != 0, F.col("_sum").cast("double") / country_sum.cast("double"))
     return pairs.select("country", "payment_type", round_money(F.col("_sum")).alias("sales"), share.alias("share"))
+
+
+def partially_failed_orders(sales: DataFrame) -> DataFrame:
+    """Orders with at least one paid and one failed line: lines and amounts of each
+    outcome, so the revenue left behind by failed payments can be followed up.
+
+    One aggregation keyed by order, with a partial aggregate before the shuffle,
+    so even an unusually large order reaches the final step as a few partial rows.
+    """
+    amount = line_amount()
+    return (
+        sales.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.count(F.when(paid(), F.lit(1))).alias("paid_lines"),
+            F.count(F.when(failed(), F.lit(1))).alias("failed_lines"),
+            round_money(F.sum(F.when(paid(), amount))).alias("paid_sales"),
+            round_money(F.sum(F.when(failed(), amount))).alias("failed_sales"),
+        )
+        .where((F.col("paid_lines") > 0) & (F.col("failed_lines") > 0))
+    )
