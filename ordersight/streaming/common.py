@@ -12,10 +12,15 @@ def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWr
     return writer.trigger(**(trigger or LANDING_TRIGGER))
 
 
-def run_to_completion(query: StreamingQuery, timeout_seconds: float = 3600.0) -> StreamingQuery:
-    """Wait for an available-now query to finish, failing on error or timeout."""
-    finished = query.awaitTermination(timeout_seconds)
-    if not finished:
+def run_to_completion(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
+    """Wait for an available-now query to finish, failing on error.
+
+    Without a timeout it waits as long as the backfill takes; with one it stops
+    the query and raises ``TimeoutError`` when the time is up.
+    """
+    if timeout_seconds is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_seconds):
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_seconds}s")
     if query.exception() is not None:
