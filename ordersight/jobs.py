@@ -229,6 +229,16 @@ def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.product_price_history(_sales(spark, tables_dir))
 
 
+def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative paid revenue per cohort and customer by months since first purchase."""
+    return customers.customer_lifetime_value(_sales(spark, tables_dir))
+
+
+def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid orders by number of distinct products, with total and average revenue."""
+    return baskets.basket_size_distribution(_sales(spark, tables_dir))
+
+
 def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers clustered into spending segments."""
     return customers.customer_segments(_sales(spark, tables_dir))

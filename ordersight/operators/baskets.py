@@ -77,3 +77,18 @@ def frequent_product_sets(sales: DataFrame, min_support: float = 0.005) -> DataF
         F.size("items").cast("int").alias("size"),
         F.col("freq").cast("bigint").alias("orders"),
     )
+
+
+def basket_size_distribution(sales: DataFrame) -> DataFrame:
+    """Paid orders by their number of distinct products, with the orders' total and
+    average paid revenue."""
+    paid_rows = sales.where(paid() & F.col("order_id").isNotNull())
+    per_order = paid_rows.groupBy("order_id").agg(
+        F.count_distinct("product_id").cast("int").alias("basket_size"),
+        F.sum(F.col("qty") * F.col("price")).alias("_sales"),
+    )
+    return per_order.groupBy("basket_size").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.round(F.sum("_sales"), 2).cast("decimal(38,2)").alias("total_sales"),
+        (F.sum("_sales").cast("double") / F.count(F.lit(1)).cast("double")).alias("avg_sales"),
+    )
