@@ -194,6 +194,16 @@ def partially_failed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payments.partially_failed_orders(_sales(spark, tables_dir))
 
 
+def website_failure_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Website days whose failure rate is at least twice the website's usual rate."""
+    return payments.website_failure_spikes(_sales(spark, tables_dir))
+
+
+def category_price_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid lines, units and revenue per category and price band."""
+    return trends.category_price_bands(_sales(spark, tables_dir))
+
+
 def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One profile row per customer."""
     return customers.customer_order_summary(_sales(spark, tables_dir))

@@ -65,3 +65,30 @@ def partially_failed_orders(sales: DataFrame) -> DataFrame:
         )
         .where((F.col("paid_lines") > 0) & (F.col("failed_lines") > 0))
     )
+
+
+def website_failure_spikes(sales: DataFrame, factor: float = 2.0, min_failures: int = 3) -> DataFrame:
+    """Days on which a website's failure rate is at least ``factor`` times its usual
+    rate, with at least ``min_failures`` failed payments that day.
+
+    Lines whose status is exactly 'Y' or 'N' and that have a website and a day
+    count. The usual rate is the website's failures over attempts across all its
+    days, a window over the small per-(website, day) aggregate.
+    """
+    status = F.col("payment_txn_success")
+    daily = (
+        sales.where(status.isin("Y", "N") & F.col("website").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("website", "order_date")
+        .agg(F.count(F.lit(1)).alias("attempts"), F.count(F.when(failed(), F.lit(1))).alias("failures"))
+    )
+    site = Window.partitionBy("website")
+    usual = F.sum("failures").over(site).cast("double") / F.sum("attempts").over(site).cast("double")
+    rate = F.col("failures").cast("double") / F.col("attempts").cast("double")
+    return (
+        daily.select("website", "order_date", "attempts", "failures", rate.alias("failure_rate"), usual.alias("usual_rate"))
+        .where(
+            (F.col("failures") >= min_failures)
+            & (F.col("failure_rate") > F.col("usual_rate"))
+            & (F.col("failure_rate") >= F.lit(factor) * F.col("usual_rate"))
+        )
+    )

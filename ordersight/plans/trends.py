@@ -67,3 +67,24 @@ def product_price_history(sales: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("lines"),
         )
     )
+
+
+def price_band(price: str = "price"):
+    """'free' (0), 'under_dollar' (between 0 and 1), 'dollar_plus' (1 and up),
+    'negative' (below 0); NULL for a NULL price."""
+    p = F.col(price)
+    return (
+        F.when(p == 0, F.lit("free"))
+        .when((p > 0) & (p < 1), F.lit("under_dollar"))
+        .when(p >= 1, F.lit("dollar_plus"))
+        .when(p < 0, F.lit("negative"))
+    )
+
+
+def category_price_bands(sales: DataFrame) -> DataFrame:
+    """Paid lines, units and revenue per (category, price band)."""
+    return (
+        sales.where(paid())
+        .groupBy("product_category", price_band().alias("price_band"))
+        .agg(F.count(F.lit(1)).alias("lines"), units().alias("qty"), revenue().alias("sales"))
+    )
