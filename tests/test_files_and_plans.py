@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -86,8 +87,9 @@ def test_partitioned_store_prunes_and_replaces(spark, sales, scratch_dir):
     assert stored.count() == sales.count()
     one_year = stored.where(F.col("order_year") == 2021)
     assert one_year.count() == sales.where(F.year("order_date") == 2021).count()
-    assert "PartitionFilters: [isnotnull(order_year" in one_year._jdf.queryExecution().executedPlan().toString() or \
-        "order_year = 2021" in one_year._jdf.queryExecution().executedPlan().toString()
+    plan = one_year._jdf.queryExecution().executedPlan().toString()
+    pruned = re.search(r"PartitionFilters: \[([^\]]*)\]", plan)
+    assert pruned and "order_year" in pruned.group(1) and "2021" in pruned.group(1)
     assert any("__HIVE_DEFAULT_PARTITION__" in p for p in os.listdir(path))
 
 
