@@ -61,9 +61,22 @@ def message_counts_by_hour_running(messages: DataFrame) -> DataFrame:
     )
 
 
+# Running totals keyed by country, website or hour hold few keys, and each
+# micro-batch is partially aggregated before the state shuffle, so a few state
+# partitions suffice whatever the input size.
+SMALL_STATE_PARTITIONS = 8
+
+
 def write_result_table(aggregate: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                       query_name: str | None = None) -> StreamingQuery:
-    """Start a complete-mode query that rewrites ``path`` with the full result each trigger."""
+                       query_name: str | None = None,
+                       state_partitions: int | None = SMALL_STATE_PARTITIONS) -> StreamingQuery:
+    """Start a complete-mode query that rewrites ``path`` with the full result each trigger.
+
+    ``state_partitions`` sets how many state-store partitions the aggregation
+    uses; Spark fixes that number when a query first starts and keeps it in the
+    checkpoint, so it only applies to a new checkpoint. ``None`` keeps the
+    session's ``spark.sql.shuffle.partitions``.
+    """
 
     def replace(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
@@ -71,7 +84,16 @@ def write_result_table(aggregate: DataFrame, path: str, checkpoint: str, trigger
     writer = aggregate.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
     if query_name:
         writer = writer.queryName(query_name)
-    return with_trigger(writer, trigger).start()
+    writer = with_trigger(writer, trigger)
+    if not state_partitions:
+        return writer.start()
+    conf = aggregate.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def read_result_table(spark: SparkSession, path: str) -> DataFrame:
