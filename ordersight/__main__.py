@@ -48,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--kafka", help="bootstrap servers of the broker")
         s.add_argument("--topic", help="topic to subscribe to")
         s.add_argument("--folder", help="folder of Parquet broker records, instead of a broker")
+        s.add_argument("--max-offsets", type=int, help="most broker records per micro-batch")
         s.add_argument("--once", action="store_true", help="consume what is available and stop")
     return p
 
@@ -57,7 +58,7 @@ def _topic(spark: SparkSession, args) -> DataFrame:
         return file_message_stream(spark, args.folder)
     if not (args.kafka and args.topic):
         raise SystemExit("give --kafka and --topic, or --folder")
-    return message_stream(spark, args.kafka, args.topic)
+    return message_stream(spark, args.kafka, args.topic, max_offsets_per_trigger=args.max_offsets)
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:

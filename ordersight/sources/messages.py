@@ -28,13 +28,16 @@ def message_stream(
     bootstrap_servers: str,
     topic: str,
     starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int | None = None,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Subscribe to one topic of a Kafka cluster from its earliest offset.
 
     ``startingOffsets`` applies only to a query's first start; a restart on the
-    same checkpoint resumes from the offsets saved there. Needs the
-    ``spark-sql-kafka-0-10`` package on the classpath.
+    same checkpoint resumes from the offsets saved there.
+    ``max_offsets_per_trigger`` bounds a micro-batch, so catching up after a
+    long stop runs as several batches of known size instead of one huge one.
+    Needs the ``spark-sql-kafka-0-10`` package on the classpath.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -42,6 +45,8 @@ def message_stream(
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load()
