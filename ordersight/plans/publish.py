@@ -17,6 +17,7 @@ def publish_sales_reports(
     root: str,
     names: list[str] | None = None,
     concurrent_jobs: int = 4,
+    persist_inputs: bool = False,
 ) -> list[str]:
     """Run the chosen reports (all by default) and export each to ``root/<name>``
     as one headerless CSV file in the report's order and column order.
@@ -25,7 +26,9 @@ def publish_sales_reports(
     sales table is scanned column-pruned per report rather than cached whole.
     Up to ``concurrent_jobs`` exports are submitted at once from driver threads;
     Spark schedules their tasks side by side, so small reports do not wait on
-    each other. Returns the folders written.
+    each other. ``persist_inputs`` caches both inputs (memory, spilling to
+    disk) for the duration of the run, for inputs that are costly to re-read
+    such as CSV files. Returns the folders written.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -33,6 +36,11 @@ def publish_sales_reports(
     unknown = [n for n in chosen if n not in REPORTS]
     if unknown:
         raise KeyError(f"unknown reports: {unknown}")
+    if persist_inputs:
+        from pyspark import StorageLevel
+
+        sales = sales.persist(StorageLevel.MEMORY_AND_DISK)
+        yearly = yearly.persist(StorageLevel.MEMORY_AND_DISK)
     inputs = {"sales": sales, "yearly": yearly, "time_sales": derive_time_sales(sales)}
 
     def export(name: str) -> str:
@@ -42,8 +50,13 @@ def publish_sales_reports(
         single_file_export(result, folder, sort_columns(report.sort), report.export_columns)
         return folder
 
-    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
-        return list(pool.map(export, chosen))
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+            return list(pool.map(export, chosen))
+    finally:
+        if persist_inputs:
+            sales.unpersist()
+            yearly.unpersist()
 
 
 def store_sales_partitioned(

@@ -43,8 +43,9 @@ def test_publish_writes_one_ordered_file_per_report(spark, sales, tables_small,
     websites = _lines(os.path.join(scratch_dir, "website_country_successes"))
     first = reports.website_country_successes(sales).first()
     assert websites[0].split(",")[1] == str(first["transactions"])
-    publish.publish_sales_reports(sales, yearly, scratch_dir, ["units_by_year"])
+    publish.publish_sales_reports(sales, yearly, scratch_dir, ["units_by_year"], persist_inputs=True)
     assert len(_data_files(os.path.join(scratch_dir, "units_by_year"))) == 1
+    assert not sales.is_cached
 
 
 def test_single_file_export_overwrites(spark, sales, scratch_dir):
