@@ -34,6 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     pub.add_argument("--tables", required=True, help="folder holding order_lines.parquet and order_lines_yearly.parquet")
     pub.add_argument("--out", required=True, help="root folder; one sub-folder per report")
     pub.add_argument("--report", action="append", choices=sorted(REPORTS), help="report to export (repeatable; default all)")
+    pub.add_argument("--cache", action="store_true", help="cache the inputs for the run (for costly inputs)")
 
     run = sub.add_parser("run", help="run one job and show or store its result")
     run.add_argument("name", help="job name, as in ordersight.jobs")
@@ -67,7 +68,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.command == "publish":
         sales = read_order_lines(spark, args.tables)
         yearly = read_yearly_order_lines(spark, args.tables)
-        for folder in publish_sales_reports(sales, yearly, args.out, args.report):
+        for folder in publish_sales_reports(sales, yearly, args.out, args.report, persist_inputs=args.cache):
             print(folder)
         return 0
     if args.command == "run":

@@ -11,7 +11,7 @@ from ordersight.__main__ import main
 
 def test_publish_and_run(spark, tables_small, scratch_dir, capsys):
     out = os.path.join(scratch_dir, "exports")
-    assert main(["publish", "--tables", tables_small, "--out", out, "--report", "sales_by_country",
+    assert main(["publish", "--tables", tables_small, "--out", out, "--cache", "--report", "sales_by_country",
                  "--report", "top_countries_by_sales"], spark) == 0
     assert sorted(os.listdir(out)) == ["sales_by_country", "top_countries_by_sales"]
     stored = os.path.join(scratch_dir, "result")
