@@ -74,17 +74,24 @@ def monthly_category_units(sales: DataFrame) -> DataFrame:
     )
 
 
-def category_demand_forecast(sales: DataFrame, recent_months: int = 3) -> DataFrame:
+def category_demand_forecast(sales: DataFrame, recent_months: int = 3, as_of: str | None = None) -> DataFrame:
     """Next month's paid units per category: the recent level times a seasonal index.
 
     For each category, the level is the mean of its last ``recent_months``
     months and the seasonal index is the ratio of the forecast calendar month's
     historical mean to the category's overall monthly mean (1.0 without
-    history). The forecast month is the month after the latest month in the
-    data. All steps are aggregates and windows over the small monthly table.
+    history). The forecast month follows the latest month in the data, or the
+    month of ``as_of`` (a ``yyyy-MM-dd`` day) when given, in which case only
+    months up to it are used, so the forecast can be checked against months
+    that followed. All steps are aggregates and windows over the small monthly
+    table.
     """
     monthly = monthly_category_units(sales)
-    last_month = monthly.agg(F.max("month")).scalar()
+    if as_of is not None:
+        last_month = F.trunc(F.to_date(F.lit(as_of)), "month")
+        monthly = monthly.where(F.col("month") <= last_month)
+    else:
+        last_month = monthly.agg(F.max("month")).scalar()
     target = F.add_months(last_month, 1)
     recent = Window.partitionBy("product_category").orderBy(F.col("month").desc())
     ranked = monthly.withColumn("_recency", F.row_number().over(recent))

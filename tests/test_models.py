@@ -61,3 +61,21 @@ def test_demand_forecast_one_row_per_category(sales):
     nxt = dt.date(last.year + (last.month == 12), last.month % 12 + 1, 1)
     assert len(got) == cats
     assert all(r["forecast_month"] == nxt and r["forecast_qty"] >= 0 for r in got)
+
+
+def test_demand_forecast_beats_last_month_on_held_out_months(sales):
+    monthly = {(r[0], r[1]): r[2] for r in models.monthly_category_units(sales).collect()}
+    months = sorted({m for _, m in monthly})
+    cats = sorted({c for c, _ in monthly}, key=lambda c: (c is None, c or ""))
+    ours = naive = total = 0.0
+    for i in range(len(months) - 12, len(months)):
+        target, previous = months[i], months[i - 1]
+        rows = models.category_demand_forecast(sales, as_of=previous.isoformat()).collect()
+        assert {r["forecast_month"] for r in rows} == {target}
+        got = {r["product_category"]: r["forecast_qty"] for r in rows}
+        for c in cats:
+            actual = monthly.get((c, target), 0.0)
+            ours += abs((got.get(c) or 0.0) - actual)
+            naive += abs(monthly.get((c, previous), 0.0) - actual)
+            total += actual
+    assert ours < naive, (ours / total, naive / total)
