@@ -362,13 +362,15 @@ def merge_orders_into_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages with re-sent copies dropped, keeping each set's earliest copy."""
+    """Messages with re-sent copies dropped, keeping each set's earliest copy; the
+    per-batch results are compacted into one table, which is returned."""
     out = run_dir(spark, "dedupe_order_messages")
     query = dedupe.dedupe_order_stream(
         _message_stream(spark, tables_dir), f"{out}/batches", f"{out}/checkpoint", trigger=BACKFILL_TRIGGER
     )
     run_to_completion(query)
-    return dedupe.read_deduplicated(spark, f"{out}/batches")
+    dedupe.compact(spark, f"{out}/batches", f"{out}/deduplicated")
+    return dedupe.read_compacted(spark, f"{out}/deduplicated")
 
 
 def land_order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ own winners (and its NULL-keyed messages) to a folder named by batch id,
 overwriting it if the batch is replayed, and the deduplicated table is the
 minimum per (key, value) over all batch folders. Taking a minimum is
 associative and commutative, so the result does not depend on how messages
-were split into batches or on the order they arrived in.
+were split into batches or on the order they arrived in. ``compact`` writes
+that minimum as one table.
 """
 
 from __future__ import annotations
@@ -65,3 +66,15 @@ def read_deduplicated(spark: SparkSession, path: str) -> DataFrame:
     """The deduplicated messages over every batch folder written so far."""
     batches = spark.read.parquet(path).drop("batch_id")
     return as_text(earliest_copies(batches))
+
+
+def compact(spark: SparkSession, batches_path: str, table_path: str) -> None:
+    """Write the deduplicated messages of every batch folder to ``table_path``
+    (replacing it), keeping raw bytes and timestamps so it can be merged again."""
+    batches = spark.read.parquet(batches_path).drop("batch_id")
+    earliest_copies(batches).write.mode("overwrite").parquet(table_path)
+
+
+def read_compacted(spark: SparkSession, table_path: str) -> DataFrame:
+    """The compacted deduplicated table with key and value as text."""
+    return as_text(spark.read.parquet(table_path))
