@@ -50,6 +50,8 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--topic", help="topic to subscribe to")
         s.add_argument("--folder", help="folder of Parquet broker records, instead of a broker")
         s.add_argument("--max-offsets", type=int, help="most broker records per micro-batch")
+        if name == "land":
+            s.add_argument("--files-per-batch", type=int, help="gather each micro-batch into this many files")
         s.add_argument("--once", action="store_true", help="consume what is available and stop")
     return p
 
@@ -82,8 +84,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             result.show(args.rows, truncate=False)
         return 0
     trigger = BACKFILL_TRIGGER if args.once else None
-    start = landing.land_order_stream if args.command == "land" else sales_stream.stream_orders_to_sales
-    query = start(_topic(spark, args), args.out, args.checkpoint, trigger=trigger)
+    if args.command == "land":
+        query = landing.land_order_stream(
+            _topic(spark, args), args.out, args.checkpoint, trigger=trigger, output_partitions=args.files_per_batch
+        )
+    else:
+        query = sales_stream.stream_orders_to_sales(_topic(spark, args), args.out, args.checkpoint, trigger=trigger)
     if args.once:
         run_to_completion(query)
     else:

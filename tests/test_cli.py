@@ -24,6 +24,7 @@ def test_land_once_from_a_folder(spark, tables_small, scratch_dir):
     os.makedirs(topic)
     shutil.copy(os.path.join(tables_small, "order_messages.parquet"), os.path.join(topic, "part-0.parquet"))
     out, ckpt = os.path.join(scratch_dir, "landed"), os.path.join(scratch_dir, "ckpt")
-    assert main(["land", "--folder", topic, "--out", out, "--checkpoint", ckpt, "--once"], spark) == 0
+    assert main(["land", "--folder", topic, "--out", out, "--checkpoint", ckpt, "--once", "--files-per-batch", "1"], spark) == 0
+    assert len(glob.glob(os.path.join(out, "part-*.csv"))) == 1
     assert glob.glob(os.path.join(out, "part-*"))
     assert spark.read.csv(out).count() == spark.read.parquet(topic).count()
