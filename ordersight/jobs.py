@@ -199,6 +199,11 @@ def website_failure_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payments.website_failure_spikes(_sales(spark, tables_dir))
 
 
+def hourly_failure_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure rate per parsed hour of day."""
+    return payments.hourly_failure_profile(_sales(spark, tables_dir))
+
+
 def category_price_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paid lines, units and revenue per category and price band."""
     return trends.category_price_bands(_sales(spark, tables_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordersight.functions.clock import hour_of_day
 from ordersight.functions.money import failed, line_amount, paid, round_money
 
 
@@ -92,3 +93,16 @@ def website_failure_spikes(sales: DataFrame, factor: float = 2.0, min_failures:
             & (F.col("failure_rate") >= F.lit(factor) * F.col("usual_rate"))
         )
     )
+
+
+def hourly_failure_profile(sales: DataFrame) -> DataFrame:
+    """Attempts, failures and failure rate per hour of day parsed from the order
+    time (NULL when the text is not a clock time), over lines whose status is
+    exactly 'Y' or 'N'."""
+    status = F.col("payment_txn_success")
+    return (
+        sales.where(status.isin("Y", "N"))
+        .groupBy(hour_of_day("order_time").alias("order_hour"))
+        .agg(F.count(F.lit(1)).alias("attempts"), F.count(F.when(failed(), F.lit(1))).alias("failures"))
+        .withColumn("failure_rate", F.col("failures").cast("double") / F.col("attempts").cast("double"))
+    )

@@ -23,7 +23,7 @@ LAZY_JOBS = [
     "website_free_and_cheap_units", "daily_sales_trend", "monthly_category_sales",
     "category_units_year_over_year", "hourly_sales_profile", "payment_failure_rate_by_website",
     "failure_reasons_by_payment_type", "payment_type_revenue_share", "partially_failed_orders",
-    "website_failure_spikes", "category_price_bands",
+    "website_failure_spikes", "category_price_bands", "hourly_failure_profile",
     "customer_order_summary",
     "customer_cohort_retention", "customers_in_many_countries", "repeat_customer_rate_by_country",
     "category_revenue_rank_by_country", "country_name_variants", "product_price_history",
