@@ -64,12 +64,18 @@ def reject_reason(value_text: Column, corrupt: Column, required: tuple[str, ...]
     return reason
 
 
-def clean_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
+def clean_messages(
+    messages: DataFrame,
+    keep: tuple[str, ...] = ("partition", "offset", "timestamp"),
+    required: tuple[str, ...] | None = None,
+) -> DataFrame:
     """Parse and clean every message, keeping all of them.
 
     Output: the ``keep`` columns, ``key`` and ``value`` as text, the 17 typed
     columns, ``reject_reason`` (NULL when accepted) and ``outcome``
-    (``accepted`` or ``rejected``). One projection over the input: no shuffle.
+    (``accepted`` or ``rejected``). ``required`` lists the columns that must
+    not be NULL (default: all but ``failure_reason``). One projection over the
+    input: no shuffle.
     """
     value_text = F.col("value").cast("string")
     # The parsed record is expanded by a one-element ``inline`` (a Generate
@@ -83,7 +89,7 @@ def clean_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "o
     )
     record = F.struct(*[F.col(n) for n in ORDER_FIELD_NAMES])
     typed = staged.select(*keep, "key", "value", *clean_columns(record), F.col(CORRUPT))
-    reason = reject_reason(F.col("value"), F.col(CORRUPT))
+    reason = reject_reason(F.col("value"), F.col(CORRUPT), required)
     return typed.withColumn(REASON, reason).withColumn(
         "outcome", F.when(F.col(REASON).isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
     ).drop(CORRUPT)

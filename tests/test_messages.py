@@ -97,3 +97,10 @@ def test_parse_matches_python_csv_reader(spark, tables_small):
         assert (row["corrupt_record"] is not None) == (len(fields) != 17)
         want = [None if f == "" else f for f in (fields + [None] * 17)[:17]]
         assert [row[c] for c in ORDER_FIELD_NAMES] == want
+
+
+def test_required_columns_can_be_chosen(messages):
+    relaxed = {r["offset"]: r["reject_reason"] for r in
+               clean.clean_messages(messages, required=("order_id", "payment_txn_id")).collect()}
+    assert relaxed[105] is None and relaxed[106] is None and relaxed[117] is None
+    assert relaxed[121] == "null_order_id" and relaxed[101] == "field_count"
