@@ -234,6 +234,11 @@ def category_revenue_rank_by_country(spark: SparkSession, tables_dir: str) -> Da
     return rankings.category_revenue_rank_by_country(_sales(spark, tables_dir))
 
 
+def city_sales_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's top city by paid revenue and its share of the country's."""
+    return rankings.city_sales_concentration(_sales(spark, tables_dir))
+
+
 def country_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country texts that differ only by case or surrounding spaces."""
     return customers.country_name_variants(_sales(spark, tables_dir))
