@@ -259,6 +259,11 @@ def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.basket_size_distribution(_sales(spark, tables_dir))
 
 
+def customer_churn_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers without a paid order in the 90 days before the latest paid day."""
+    return customers.customer_churn_flags(_sales(spark, tables_dir))
+
+
 def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers clustered into spending segments."""
     return customers.customer_segments(_sales(spark, tables_dir))
