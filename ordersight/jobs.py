@@ -289,6 +289,11 @@ def product_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.product_pair_counts(_sales(spark, tables_dir))
 
 
+def category_cross_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid orders holding both categories, per pair of categories."""
+    return baskets.category_cross_sell(_sales(spark, tables_dir))
+
+
 def frequent_product_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product sets bought together in at least half a percent of paid orders."""
     return baskets.frequent_product_sets(_sales(spark, tables_dir))

@@ -22,44 +22,70 @@ def basket_items(sales: DataFrame) -> DataFrame:
     )
 
 
-def product_pair_counts(sales: DataFrame, items_per_split: int = 256) -> DataFrame:
-    """Orders containing both products, for every co-occurring pair (a < b).
-
-    Basket items are joined with themselves on the order. An order's pairs are
-    what the output must count, so they are emitted once per (order, pair) and
-    summed with a partial and final aggregate. A large order would still put
-    all of its pairs into one task, so an order with more than
-    ``items_per_split`` distinct products is split: its left-hand items are
-    spread over ``ceil(n / items_per_split)`` hash splits and its right-hand
-    items are copied to every split, so each task pairs at most
-    ``items_per_split`` items with the order's n items. Orders below the
-    threshold are not copied.
+def co_occurrence_counts(
+    items: DataFrame,
+    basket: str,
+    item: str,
+    names: tuple[str, str] = ("item_a", "item_b"),
+    items_per_split: int = 256,
+) -> DataFrame:
+    """Baskets containing both items, for every pair of distinct items (a < b)
+    found together in a basket; ``items`` holds distinct (basket, item) rows.
+
+    Basket items are joined with themselves on the basket. A basket's pairs are
+    what the output must count, so they are emitted once per (basket, pair)
+    and summed with a partial and final aggregate. A large basket would still
+    put all of its pairs into one task, so a basket with more than
+    ``items_per_split`` items is split: its left-hand items are spread over
+    ``ceil(n / items_per_split)`` hash splits and its right-hand items are
+    copied to every split, so each task pairs at most ``items_per_split`` items
+    with the basket's n items. Baskets below the threshold are not copied.
     """
-    items = basket_items(sales)
-    # Only orders above the threshold get splits; the set of such orders is a
+    a, b = names
+    # Only baskets above the threshold get splits; the set of such baskets is a
     # partial-aggregated count, and Spark's size-checked join selection
     # broadcasts it when it is small (usually it is empty).
     large = (
-        items.groupBy("order_id")
+        items.groupBy(basket)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > F.lit(items_per_split))
     )
-    sized = items.join(large, "order_id", "left").withColumn(
-        "splits",
+    sized = items.join(large, basket, "left").withColumn(
+        "_splits",
         F.when(F.col("_n").isNull(), F.lit(1)).otherwise(F.ceil(F.col("_n") / F.lit(items_per_split))).cast("int"),
     )
     left = sized.select(
-        "order_id",
-        F.pmod(F.xxhash64("product_id"), F.col("splits")).cast("int").alias("split"),
-        F.col("product_id").alias("product_a"),
+        basket,
+        F.pmod(F.xxhash64(item), F.col("_splits")).cast("int").alias("_split"),
+        F.col(item).alias(a),
     )
     right = sized.select(
-        "order_id",
-        F.explode(F.sequence(F.lit(0), F.col("splits") - 1)).alias("split"),
-        F.col("product_id").alias("product_b"),
+        basket,
+        F.explode(F.sequence(F.lit(0), F.col("_splits") - 1)).alias("_split"),
+        F.col(item).alias(b),
+    )
+    pairs = left.join(right, [basket, "_split"]).where(F.col(a) < F.col(b))
+    return pairs.groupBy(a, b).agg(F.count(F.lit(1)).alias("orders"))
+
+
+def product_pair_counts(sales: DataFrame, items_per_split: int = 256) -> DataFrame:
+    """Orders containing both products, for every co-occurring pair (a < b)."""
+    return co_occurrence_counts(
+        basket_items(sales), "order_id", "product_id", ("product_a", "product_b"), items_per_split
+    )
+
+
+def category_cross_sell(sales: DataFrame, items_per_split: int = 256) -> DataFrame:
+    """Paid orders holding both categories, for every pair of distinct non-NULL
+    categories bought in the same order (a < b, compared as stored)."""
+    categories = (
+        sales.where(paid() & F.col("order_id").isNotNull() & F.col("product_category").isNotNull())
+        .select("order_id", "product_category")
+        .distinct()
+    )
+    return co_occurrence_counts(
+        categories, "order_id", "product_category", ("category_a", "category_b"), items_per_split
     )
-    pairs = left.join(right, ["order_id", "split"]).where(F.col("product_a") < F.col("product_b"))
-    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
 
 
 def frequent_product_sets(sales: DataFrame, min_support: float = 0.005) -> DataFrame:
