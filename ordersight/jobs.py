@@ -294,6 +294,11 @@ def category_cross_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.category_cross_sell(_sales(spark, tables_dir))
 
 
+def website_customer_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers who paid on both websites, per pair of websites."""
+    return baskets.website_customer_overlap(_sales(spark, tables_dir))
+
+
 def frequent_product_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product sets bought together in at least half a percent of paid orders."""
     return baskets.frequent_product_sets(_sales(spark, tables_dir))

@@ -28,6 +28,7 @@ def co_occurrence_counts(
     item: str,
     names: tuple[str, str] = ("item_a", "item_b"),
     items_per_split: int = 256,
+    count_name: str = "orders",
 ) -> DataFrame:
     """Baskets containing both items, for every pair of distinct items (a < b)
     found together in a basket; ``items`` holds distinct (basket, item) rows.
@@ -65,7 +66,7 @@ def co_occurrence_counts(
         F.col(item).alias(b),
     )
     pairs = left.join(right, [basket, "_split"]).where(F.col(a) < F.col(b))
-    return pairs.groupBy(a, b).agg(F.count(F.lit(1)).alias("orders"))
+    return pairs.groupBy(a, b).agg(F.count(F.lit(1)).alias(count_name))
 
 
 def product_pair_counts(sales: DataFrame, items_per_split: int = 256) -> DataFrame:
@@ -75,6 +76,20 @@ def product_pair_counts(sales: DataFrame, items_per_split: int = 256) -> DataFra
     )
 
 
+def website_customer_overlap(sales: DataFrame, items_per_split: int = 256) -> DataFrame:
+    """Customers who paid on both websites, for every pair of distinct non-NULL
+    websites (a < b). The guest account is one customer, whose websites form one
+    large basket; baskets over ``items_per_split`` websites are split across tasks."""
+    shops = (
+        sales.where(paid() & F.col("customer_id").isNotNull() & F.col("website").isNotNull())
+        .select("customer_id", "website")
+        .distinct()
+    )
+    return co_occurrence_counts(
+        shops, "customer_id", "website", ("website_a", "website_b"), items_per_split, count_name="customers"
+    )
+
+
 def category_cross_sell(sales: DataFrame, items_per_split: int = 256) -> DataFrame:
     """Paid orders holding both categories, for every pair of distinct non-NULL
     categories bought in the same order (a < b, compared as stored)."""

@@ -28,7 +28,7 @@ LAZY_JOBS = [
     "customer_cohort_retention", "customers_in_many_countries", "repeat_customer_rate_by_country",
     "category_revenue_rank_by_country", "country_name_variants", "product_price_history",
     "customer_lifetime_value", "basket_size_distribution", "city_sales_concentration",
-    "customer_churn_flags", "category_cross_sell",
+    "customer_churn_flags", "category_cross_sell", "website_customer_overlap",
     "approx_distinct_customers_by_country",
     "approx_line_amount_quantiles", "approx_top_products", "product_pair_counts",
     "decode_messages", "parse_order_messages", "lenient_numeric_cast", "reject_reasons_summary",
