@@ -50,8 +50,19 @@ class Shingler:
         starts, ends = edges[::2], edges[1::2]
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(self.values[data] * self.powers[: len(data)], out=sums[1:])
+        self.found = sums, starts, ends
+        return self._hashes(starts, ends)
+
+    def _hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        sums = self.found[0]
         return mixed((sums[ends] - sums[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64))
 
+    def beginnings(self, length: int) -> np.ndarray:
+        """Hashes of the first bytes of the last text's words that are at least that long."""
+        _, starts, ends = self.found
+        starts = starts[ends - starts >= length]
+        return self._hashes(starts, starts + length)
+
     def shingles(self, text: str | None) -> np.ndarray:
         hashes = self.word_hashes(text or "")
         count = min(len(hashes), self.words)
