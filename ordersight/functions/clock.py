@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TWELVE_HOUR = r"^(0?[1-9]|1[0-2]):[0-5][0-9](:[0-5][0-9])? ([AaPp][Mm])$"
-TWENTY_FOUR_HOUR = r"^([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$"
+TWELVE_HOUR = r"^(0?[1-9]|1[0-2]):[0-5][0-9](:[0-5][0-9])? ([AaPp][Mm])\z"
+TWENTY_FOUR_HOUR = r"^([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
 
 
 def hour_of_day(time_col: str | Column = "order_time") -> Column:

@@ -320,7 +320,7 @@ def limit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sql_over_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first ad-hoc query users ran, over the export-named views."""
+    """An example of an ad-hoc question, over the export-named views."""
     return views.sql_over_views(spark, _sales(spark, tables_dir), _yearly(spark, tables_dir), views.EXAMPLE_SQL)
 
 
@@ -331,7 +331,11 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return file_message_stream(spark, tables_dir, file_glob=f"{ORDER_MESSAGES}.parquet")
+    """The messages table as a stream, whether it is one file or a folder of part files.
+
+    A streaming source reads folders or patterns; the braces make the single name a pattern.
+    """
+    return file_message_stream(spark, f"{tables_dir.rstrip('/')}/{{{ORDER_MESSAGES}.parquet}}", file_glob="*")
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,10 @@ CORRUPT = "corrupt_record"
 # empty field stays an empty string; the marker never occurs in real text.
 _NULL_MARKER = "\u0000"
 
+# More fields than a message of the broker's usual limit of 1 MiB can hold, so that a
+# record of nothing but commas is flagged like any other instead of failing the job.
+MAX_RECORD_FIELDS = 1_100_000
+
 CSV_RECORD_OPTIONS = {
     "sep": ",",
     "quote": '"',
@@ -30,6 +34,7 @@ CSV_RECORD_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
     "nullValue": _NULL_MARKER,
+    "maxColumns": str(MAX_RECORD_FIELDS),
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

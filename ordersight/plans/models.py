@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersight.functions.clock import hour_of_day
@@ -74,11 +74,24 @@ def monthly_category_units(sales: DataFrame) -> DataFrame:
     )
 
 
+def _every_month(monthly: DataFrame, last_month: Column) -> DataFrame:
+    """The monthly units with a zero for each month, up to the last one, in which a category sold nothing."""
+    months = F.sequence(F.min("month"), last_month, F.expr("interval 1 month"))
+    calendar = monthly.groupBy(F.col("product_category").alias("category")).agg(months.alias("months")).select(
+        "category", F.explode("months").alias("calendar_month")
+    )
+    same = F.col("category").eqNullSafe(F.col("product_category")) & (F.col("calendar_month") == F.col("month"))
+    return calendar.join(monthly, same, "left").select(
+        F.col("category").alias("product_category"), F.col("calendar_month").alias("month"),
+        F.coalesce("qty", F.lit(0.0)).alias("qty"), F.col("month").alias("sold"),
+    )
+
+
 def category_demand_forecast(sales: DataFrame, recent_months: int = 3, as_of: str | None = None) -> DataFrame:
     """Next month's paid units per category: the recent level times a seasonal index.
 
     For each category, the level is the mean of its last ``recent_months``
-    months and the seasonal index is the ratio of the forecast calendar month's
+    calendar months, those without sales counting as 0, and the seasonal index is the ratio of the forecast calendar month's
     historical mean to the category's overall monthly mean (1.0 without
     history). The forecast month follows the latest month in the data, or the
     month of ``as_of`` (a ``yyyy-MM-dd`` day) when given, in which case only
@@ -93,6 +106,7 @@ def category_demand_forecast(sales: DataFrame, recent_months: int = 3, as_of: st
     else:
         last_month = monthly.agg(F.max("month")).scalar()
     target = F.add_months(last_month, 1)
+    monthly = _every_month(monthly, last_month)
     recent = Window.partitionBy("product_category").orderBy(F.col("month").desc())
     ranked = monthly.withColumn("_recency", F.row_number().over(recent))
     return (
@@ -101,7 +115,7 @@ def category_demand_forecast(sales: DataFrame, recent_months: int = 3, as_of: st
             F.avg(F.when(F.col("_recency") <= recent_months, F.col("qty"))).alias("level"),
             F.avg("qty").alias("_overall"),
             F.avg(F.when(F.month("month") == F.month(target), F.col("qty"))).alias("_same_month"),
-            F.count(F.lit(1)).alias("history_months"),
+            F.count("sold").alias("history_months"),
         )
         .select(
             "product_category",

@@ -78,6 +78,7 @@ def store_sales_partitioned(
     (
         with_year.repartition("order_year", bucket)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("order_year")
         .parquet(path)

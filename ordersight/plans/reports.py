@@ -73,14 +73,16 @@ def product_totals(sales: DataFrame) -> DataFrame:
 def top_product_by_country(sales: DataFrame) -> DataFrame:
     """Each country's best-selling product names by paid units, keeping ties.
 
-    A window maximum over the per-(country, product) totals keeps every name
-    equal to the country's largest non-NULL total; NULL totals never qualify.
+    Ranking the per-(country, product) totals and keeping the first rank lets Spark drop
+    everything else before the shuffle, so a country with very many products stays cheap.
+    NULL totals never qualify.
     """
-    totals = product_totals(sales)
-    best = F.max("qty").over(Window.partitionBy("country"))
+    best = F.rank().over(Window.partitionBy("country").orderBy(F.desc("qty")))
     return (
-        totals.withColumn("best", best)
-        .where(F.col("qty") == F.col("best"))
+        product_totals(sales)
+        .where(F.col("qty").isNotNull())
+        .withColumn("place", best)
+        .where(F.col("place") == 1)
         .select("country", "product_name", "qty")
         .orderBy(*_asc("qty", "country", "product_name"))
     )
@@ -282,6 +284,7 @@ REPORTS: dict[str, Report] = {
         Report("category_units_in_country", category_units_in_country, "sales", ("qty desc", "product_category")),
         Report("payment_types_by_country", payment_types_by_country, "sales", ("country", "payment_type")),
         Report("top_product_by_country", top_product_by_country, "sales", ("qty", "country", "product_name")),
+        Report("top_product_by_country_literal", top_product_by_country_literal, "sales", ("qty", "country", "product_name")),
         Report("units_by_time", units_by_time, "sales", (), ("qty", "order_time")),
         Report("units_by_year", units_by_year, "yearly", (), ("qty", "order_year")),
         Report("category_units_by_year", category_units_by_year, "yearly", (), ("qty", "product_category", "order_year")),

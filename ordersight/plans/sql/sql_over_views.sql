@@ -1,6 +1,5 @@
-SELECT customer_id AS Customer_ID, customer_name AS Customer_name, country AS Country,
-  COUNT(payment_txn_success) AS total_trans
-FROM order_lines WHERE payment_txn_success = 'Y'
-GROUP BY customer_id, customer_name, country
-ORDER BY total_trans DESC, Customer_ID ASC NULLS FIRST, Customer_name ASC NULLS FIRST, Country ASC NULLS FIRST
-LIMIT 10
+SELECT city AS City, country AS Country, SUM(qty)::BIGINT AS units, COUNT(DISTINCT order_id) AS orders
+FROM order_lines WHERE payment_txn_success = 'Y' AND city IS NOT NULL
+GROUP BY city, country
+ORDER BY units DESC NULLS LAST, City ASC NULLS FIRST, Country ASC NULLS FIRST
+LIMIT 20

@@ -37,11 +37,11 @@ _EXPORT_NAMES = {
     "failure_reason": "Failure_Reason",
 }
 
-# The first ad-hoc query users ran: customers with the most paid lines.
+# An ad-hoc question over the export-named columns: the cities with the largest paid baskets.
 EXAMPLE_SQL = (
-    "SELECT Customer_ID, Customer_name, Country, COUNT(Payment_txn_success) AS total_trans "
-    "FROM market_data WHERE Payment_txn_success = 'Y' "
-    "GROUP BY Customer_ID, Customer_name, Country ORDER BY total_trans DESC, Customer_ID, Customer_name, Country LIMIT 10"
+    "SELECT City, Country, SUM(Qty) AS units, COUNT(DISTINCT Order_ID) AS orders FROM market_data "
+    "WHERE Payment_txn_success = 'Y' AND City IS NOT NULL GROUP BY City, Country "
+    "ORDER BY units DESC NULLS LAST, City, Country NULLS FIRST LIMIT 20"
 )
 
 

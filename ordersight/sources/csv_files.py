@@ -3,7 +3,9 @@
 Files use a comma separator and double quotes around fields that need them,
 with a doubled quote for a quote inside (RFC 4180), so charting tools read
 them unchanged. Writing keeps leading and trailing spaces (Spark's CSV writer
-would trim them by default) and NULL is an empty unquoted field.
+would trim them by default) and NULL is an empty unquoted field. Fields may
+hold line breaks, so a file is read by one task; written files are kept to a
+million lines each.
 """
 
 from __future__ import annotations
@@ -14,16 +16,20 @@ from pyspark.sql import functions as F
 from ordersight.functions.text import lenient_int, lenient_long, lenient_price
 from ordersight.schema import EXPORT_HEADER_NAMES, ORDER_SCHEMA
 
+LINES_PER_FILE = 1_000_000
+
 CSV_READ_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "mode": "PERMISSIVE",
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 CSV_WRITE_OPTIONS = {
+    "maxRecordsPerFile": str(LINES_PER_FILE),
     "sep": ",",
     "quote": '"',
     "escape": '"',
@@ -92,9 +98,13 @@ def read_headerless(spark: SparkSession, path: str, schema=ORDER_SCHEMA) -> Data
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("header", "false").csv(path)
 
 
-def csv_overwrite_sink(df: DataFrame, path: str, header: bool = False) -> None:
-    """Write ``df`` as CSV into ``path``, replacing whatever an earlier run left there."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("header", str(header).lower()).csv(path)
+def csv_overwrite_sink(df: DataFrame, path: str, header: bool = False, lines_per_file: int = LINES_PER_FILE) -> None:
+    """Write ``df`` as CSV into ``path``, replacing whatever an earlier run left there.
+
+    ``lines_per_file`` bounds the files' length; 0 sets no bound.
+    """
+    writer = df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", str(lines_per_file))
+    writer.option("header", str(header).lower()).csv(path)
 
 
 def single_file_export(df: DataFrame, path: str, order_by: list | tuple = (), columns: tuple[str, ...] = ()) -> None:
@@ -109,4 +119,4 @@ def single_file_export(df: DataFrame, path: str, order_by: list | tuple = (), co
     out = out.repartition(1)
     if order_by:
         out = out.sortWithinPartitions(*order_by)
-    csv_overwrite_sink(out, path)
+    csv_overwrite_sink(out, path, lines_per_file=0)

@@ -11,12 +11,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ordersight.operators.clean import ACCEPTED, REASON, REJECTED, clean_messages
-from ordersight.schema import ORDER_FIELD_NAMES
+from ordersight.schema import ORDER_FIELD_NAMES, ORDER_SCHEMA
 from ordersight.streaming.common import with_trigger
 
+# Given on every read, so that a topic without messages yet reads as an empty table.
+STORED_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("value", T.StringType()),
+    *ORDER_SCHEMA.fields,
+    T.StructField(REASON, T.StringType()),
+    T.StructField("outcome", T.StringType()),
+])
+
 CLEANED_COLUMNS = ("partition", "offset", "timestamp", "key", "value", *ORDER_FIELD_NAMES, REASON, "outcome")
 
 
@@ -53,13 +66,13 @@ def stream_orders_to_sales(
 
 def read_sales(spark: SparkSession, path: str) -> DataFrame:
     """Accepted order lines (partition, offset and the 17 typed columns)."""
-    return spark.read.parquet(path).where(F.col("outcome") == F.lit(ACCEPTED)).select(
+    return spark.read.schema(STORED_SCHEMA).parquet(path).where(F.col("outcome") == F.lit(ACCEPTED)).select(
         "partition", "offset", *ORDER_FIELD_NAMES
     )
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Rejected messages with their raw text and reason."""
-    return spark.read.parquet(path).where(F.col("outcome") == F.lit(REJECTED)).select(
+    return spark.read.schema(STORED_SCHEMA).parquet(path).where(F.col("outcome") == F.lit(REJECTED)).select(
         "partition", "offset", "key", "value", REASON
     )
