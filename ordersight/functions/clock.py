@@ -28,3 +28,8 @@ def hour_of_day(time_col: str | Column = "order_time") -> Column:
         .when(t.rlike(TWENTY_FOUR_HOUR), hour24)
         .cast("int")
     )
+
+
+def minute_of_day(time_col: str = "order_time") -> Column:
+    """Minutes since midnight of a clock-time text, seconds ignored, or NULL when it is not one."""
+    return hour_of_day(time_col) * 60 + F.regexp_extract(time_col, ":([0-5][0-9])", 1).try_cast("int")

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ordersight.operators import baskets, clean, derive, parse, sequence
-from ordersight.plans import customers, feed, models, payments, publish, rankings, reports, sketches, trends, views
+from ordersight.plans import customers, feed, history, models, payments, publish, rankings, reports, sketches, trends, views
 from ordersight.schema import ORDER_SCHEMA
 from ordersight.session import run_dir
 from ordersight.sources import messages
+from ordersight.sources.csv_files import csv_overwrite_sink
 from ordersight.sources.messages import file_message_stream
 from ordersight.sources.tables import ORDER_MESSAGES, read_order_lines, read_order_messages, read_yearly_order_lines
 from ordersight.streaming import dedupe, landing, running, sales_stream, upsert_stream
@@ -209,6 +210,29 @@ def category_price_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.category_price_bands(_sales(spark, tables_dir))
 
 
+def payment_retry_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed payments per customer and day, and how many were followed by a paid line."""
+    return payments.payment_retry_outcomes(_sales(spark, tables_dir))
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid sales for every combination of year, country, category and website, with all
+    subtotals, exported as headerless CSV; returns the stored cube."""
+    out = run_dir(spark, "sales_cube")
+    trends.sales_cube(_sales(spark, tables_dir)).write.parquet(f"{out}/cube")
+    cube = spark.read.parquet(f"{out}/cube")
+    csv_overwrite_sink(cube, f"{out}/csv")
+    return cube
+
+
+def unified_sales_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both exports and the merged message feed as one table stored by year, each line once."""
+    out = run_dir(spark, "unified_sales_history")
+    feed_lines = merge_orders_into_sales(spark, tables_dir)
+    history.store_sales_history(_sales(spark, tables_dir), _yearly(spark, tables_dir), feed_lines, out)
+    return history.read_sales_history(spark, out)
+
+
 def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One profile row per customer."""
     return customers.customer_order_summary(_sales(spark, tables_dir))
@@ -379,27 +403,24 @@ def partition_offsets_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def merge_orders_into_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the accepted lines, one micro-batch at a time, into a table keyed by
-    payment transaction, then write the merged table; returns it read back."""
+    """Merge the accepted lines, one micro-batch at a time, into a table keyed by
+    payment transaction; returns it read back."""
     out = run_dir(spark, "merge_orders_into_sales")
     query = upsert_stream.merge_order_stream(
-        _message_stream(spark, tables_dir), f"{out}/batches", f"{out}/checkpoint", trigger=BACKFILL_TRIGGER
+        _message_stream(spark, tables_dir), f"{out}/sales", f"{out}/checkpoint", trigger=BACKFILL_TRIGGER
     )
     run_to_completion(query)
-    upsert_stream.compact(spark, f"{out}/batches", f"{out}/merged")
-    return upsert_stream.read_merged(spark, f"{out}/merged")
+    return upsert_stream.read_merged(spark, f"{out}/sales")
 
 
 def dedupe_order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages with re-sent copies dropped, keeping each set's earliest copy; the
-    per-batch results are compacted into one table, which is returned."""
+    """Messages with re-sent copies dropped, keeping each set's earliest copy."""
     out = run_dir(spark, "dedupe_order_messages")
     query = dedupe.dedupe_order_stream(
-        _message_stream(spark, tables_dir), f"{out}/batches", f"{out}/checkpoint", trigger=BACKFILL_TRIGGER
+        _message_stream(spark, tables_dir), f"{out}/messages", f"{out}/checkpoint", trigger=BACKFILL_TRIGGER
     )
     run_to_completion(query)
-    dedupe.compact(spark, f"{out}/batches", f"{out}/deduplicated")
-    return dedupe.read_compacted(spark, f"{out}/deduplicated")
+    return dedupe.read_deduplicated(spark, f"{out}/messages")
 
 
 def land_order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -425,7 +446,7 @@ def stream_orders_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _running(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
     out = run_dir(spark, name)
     query = running.write_result_table(
-        build(_message_stream(spark, tables_dir)), f"{out}/result", f"{out}/checkpoint", trigger=BACKFILL_TRIGGER
+        build(_message_stream(running.few_keys_session(spark), tables_dir)), f"{out}/result", f"{out}/checkpoint", trigger=BACKFILL_TRIGGER
     )
     run_to_completion(query)
     return running.read_result_table(spark, f"{out}/result")

@@ -1,62 +1,17 @@
 """Relational building blocks the reports are written with.
 
-Each is a thin, documented composition of DataFrame calls that fixes one
-piece of report semantics: exact-match status filters, open price intervals,
-AM/PM suffix matching, exact revenue sums, top-k with a decided tie order,
-positional unions and inner joins of aggregates on a key.
+Each fixes one piece of report semantics: exact revenue sums, row and value
+counts, and top-k with a decided tie order.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from typing import Iterable, Mapping, Sequence
+from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.functions.money import STATUS, line_amount, round_money
-
-
-def project_alias(df: DataFrame, columns: Mapping[str, str] | Sequence[str]) -> DataFrame:
-    """Select, reorder and rename: a mapping of source to output name, or a list of names."""
-    if isinstance(columns, Mapping):
-        return df.select(*[F.col(src).alias(dst) for src, dst in columns.items()])
-    return df.select(*columns)
-
-
-def filter_payment_status(df: DataFrame, status: str) -> DataFrame:
-    """Rows whose status equals ``status`` exactly ('y', ' Y' and NULL never match 'Y')."""
-    return df.where(F.col(STATUS) == F.lit(status))
-
-
-def filter_country(df: DataFrame, country: str) -> DataFrame:
-    """Rows of one country, compared exactly as stored."""
-    return df.where(F.col("country") == F.lit(country))
-
-
-def filter_year(df: DataFrame, years: Iterable[int], year_col: str = "order_year") -> DataFrame:
-    """Rows of the listed years."""
-    return df.where(F.col(year_col).isin(list(years)))
-
-
-def filter_price_range(df: DataFrame, low, high) -> DataFrame:
-    """Rows with ``low < price < high``: both ends excluded."""
-    return df.where((F.col("price") > F.lit(low)) & (F.col("price") < F.lit(high)))
-
-
-def filter_free_items(df: DataFrame) -> DataFrame:
-    """Rows whose price is exactly zero."""
-    return df.where(F.col("price") == F.lit(0))
-
-
-def filter_day_half(df: DataFrame, half: str, time_col: str = "order_time") -> DataFrame:
-    """Rows whose clock text ends in ``half`` ('AM' or 'PM'); case and trailing spaces matter."""
-    return df.where(F.col(time_col).endswith(half))
-
-
-def group_sum(df: DataFrame, keys: Sequence[str], column: str, alias: str | None = None) -> DataFrame:
-    """Sum of a column per group as BIGINT; NULLs are skipped and an all-NULL group is NULL."""
-    return df.groupBy(*keys).agg(F.sum(column).cast("bigint").alias(alias or column))
+from ordersight.functions.money import line_amount, round_money
 
 
 def group_revenue(df: DataFrame, keys: Sequence[str], alias: str = "sales") -> DataFrame:
@@ -74,23 +29,12 @@ def group_count_values(df: DataFrame, keys: Sequence[str], column: str, alias: s
     return df.groupBy(*keys).agg(F.count(column).alias(alias))
 
 
-def group_max_of_sums(df: DataFrame, outer: Sequence[str], inner: Sequence[str], column: str) -> DataFrame:
-    """The largest per-``inner`` sum within each ``outer`` group (an aggregate of an aggregate)."""
-    sums = group_sum(df, [*outer, *inner], column)
-    return sums.groupBy(*outer).agg(F.max(column).alias(column))
-
-
 def order_columns(by: Sequence[str], descending: bool | Sequence[bool] = False) -> list[Column]:
     """Sort columns: descending keys put NULLs last, ascending keys put them first."""
     flags = [descending] * len(by) if isinstance(descending, bool) else list(descending)
     return [F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_first() for c, d in zip(by, flags)]
 
 
-def sort_rows(df: DataFrame, by: Sequence[str], descending: bool | Sequence[bool] = False) -> DataFrame:
-    """A global sort (range-partitioned, so it scales with the data)."""
-    return df.orderBy(*order_columns(by, descending))
-
-
 def top_k(df: DataFrame, by: str, k: int, descending: bool = True, tie_keys: Sequence[str] = ()) -> DataFrame:
     """The first k rows by ``by``, ties broken by ``tie_keys`` ascending (NULLs first).
 
@@ -98,23 +42,3 @@ def top_k(df: DataFrame, by: str, k: int, descending: bool = True, tie_keys: Seq
     keeps its own top k and only those rows meet in one task.
     """
     return df.orderBy(*order_columns([by], descending), *order_columns(tie_keys)).limit(k)
-
-
-def limit_rows(df: DataFrame, n: int) -> DataFrame:
-    """Any n rows, with no ordering."""
-    return df.limit(n)
-
-
-def union_all(*frames: DataFrame) -> DataFrame:
-    """Concatenate results by column position, keeping duplicates."""
-    return reduce(DataFrame.union, frames)
-
-
-def join_two_aggregates(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
-    """Inner join of two aggregates on a key column; NULL keys never match."""
-    return a.join(b, key, "inner")
-
-
-def join_three_aggregates(a: DataFrame, b: DataFrame, c: DataFrame, key: str) -> DataFrame:
-    """Two chained inner joins of aggregates on the same key."""
-    return a.join(b, key, "inner").join(c, key, "inner")

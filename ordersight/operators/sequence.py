@@ -3,10 +3,9 @@
 A message is out of order when its timestamp is earlier than that of the
 message with the nearest lower offset in the same topic partition. A window
 over a whole topic partition would sort all of its messages in one task, so
-offsets are cut into fixed-size chunks: the predecessor of a message inside a
-chunk comes from a window over that chunk, and the predecessor of a chunk's
-first message is the last message of the nearest earlier non-empty chunk,
-found with a window over the (small) table of chunk summaries.
+offsets are cut into fixed-size chunks. Each chunk is compared within itself
+and reduced to one row; only these rows are then compared with each other,
+the first message of a chunk with the last of the nearest earlier one.
 """
 
 from __future__ import annotations
@@ -17,41 +16,39 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK = 1 << 20
 
 
-def out_of_order_flags(messages: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
-    """``partition``, ``offset``, ``timestamp`` and ``out_of_order`` (boolean) per message.
+def partition_offsets_summary(messages: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+    """Per topic partition: message count, offset and time ranges, out-of-order count.
 
     Assumes (partition, offset) identifies a message.
     """
-    rows = messages.select("partition", "offset", "timestamp").withColumn(
-        "chunk", F.floor(F.col("offset") / F.lit(chunk_size)).cast("bigint")
-    )
-    in_chunk = Window.partitionBy("partition", "chunk").orderBy("offset")
-    rows = rows.withColumn("prev_ts", F.lag("timestamp").over(in_chunk))
-    chunks = rows.groupBy("partition", "chunk").agg(
-        F.max_by("timestamp", "offset").alias("last_ts")
-    )
-    chunk_order = Window.partitionBy("partition").orderBy("chunk")
-    chunks = chunks.select(
-        "partition", "chunk", F.lag("last_ts").over(chunk_order).alias("carry_ts")
-    )
-    joined = rows.join(chunks, ["partition", "chunk"], "left")
-    previous = F.coalesce(F.col("prev_ts"), F.col("carry_ts"))
-    return joined.select(
-        "partition",
-        "offset",
-        "timestamp",
-        F.coalesce(F.col("timestamp") < previous, F.lit(False)).alias("out_of_order"),
+    chunk = F.floor(F.col("offset") / F.lit(chunk_size)).cast("bigint")
+    inside = Window.partitionBy("partition", "chunk").orderBy("offset")
+    chunks = (
+        messages.select("partition", "offset", "timestamp", chunk.alias("chunk"))
+        .withColumn("late", F.col("timestamp") < F.lag("timestamp").over(inside))
+        .groupBy("partition", "chunk")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.min("offset").alias("min_offset"),
+            F.max("offset").alias("max_offset"),
+            F.min("timestamp").alias("first_timestamp"),
+            F.max("timestamp").alias("last_timestamp"),
+            F.count_if("late").alias("late"),
+            F.min_by("timestamp", "offset").alias("opening"),
+            F.max_by("timestamp", "offset").alias("closing"),
+        )
     )
-
-
-def partition_offsets_summary(messages: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
-    """Per topic partition: message count, offset and time ranges, out-of-order count."""
-    flags = out_of_order_flags(messages, chunk_size)
-    return flags.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.min("offset").alias("min_offset"),
-        F.max("offset").alias("max_offset"),
-        F.min("timestamp").alias("first_timestamp"),
-        F.max("timestamp").alias("last_timestamp"),
-        F.count(F.when(F.col("out_of_order"), F.lit(1))).alias("out_of_order"),
+    across = Window.partitionBy("partition").orderBy("chunk")
+    opens_late = F.coalesce((F.col("opening") < F.lag("closing").over(across)).cast("int"), F.lit(0))
+    return (
+        chunks.withColumn("late", F.col("late") + opens_late)
+        .groupBy("partition")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.min("min_offset").alias("min_offset"),
+            F.max("max_offset").alias("max_offset"),
+            F.min("first_timestamp").alias("first_timestamp"),
+            F.max("last_timestamp").alias("last_timestamp"),
+            F.sum("late").alias("out_of_order"),
+        )
     )

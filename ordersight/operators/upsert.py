@@ -34,12 +34,6 @@ def latest_per_key(rows: DataFrame, key: str = ORDER_KEY, version: tuple[str, ..
     )
 
 
-def merge_into(table: DataFrame | None, batch: DataFrame, key: str = ORDER_KEY) -> DataFrame:
-    """The keyed table after merging one batch of rows into it."""
-    combined = batch if table is None else table.unionByName(batch)
-    return latest_per_key(combined, key)
-
-
 def as_order_lines(merged: DataFrame) -> DataFrame:
     """The 17 order-line columns of a merged table."""
     return merged.select(*ORDER_FIELD_NAMES)

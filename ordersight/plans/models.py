@@ -48,12 +48,11 @@ def payment_failure_model(
     train = data.where(F.col("order_date") < start)
     score = data.where((F.col("order_date") >= start) & (F.col("order_date") < end))
     indexed = [f"{c}_ix" for c in CATEGORICAL]
-    # Trees need one bin per category value; the distinct counts are a small aggregate.
-    distinct = train.agg(*[F.count_distinct(c) for c in CATEGORICAL]).first()
-    max_bins = max(32, max(int(v) for v in distinct) + 2)
+    indexer = StringIndexer(inputCols=list(CATEGORICAL), outputCols=indexed, handleInvalid="keep").fit(train)
+    max_bins = max(32, max(map(len, indexer.labelsArray)) + 2)  # trees need one bin per category value
     imputed = [f"{c}_im" for c in NUMERIC]
     stages = [
-        StringIndexer(inputCols=list(CATEGORICAL), outputCols=indexed, handleInvalid="keep"),
+        indexer,
         Imputer(inputCols=list(NUMERIC), outputCols=imputed, strategy="median"),
         VectorAssembler(inputCols=indexed + imputed, outputCol="features", handleInvalid="keep"),
         GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth, maxBins=max_bins, seed=11),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordersight.functions.clock import hour_of_day
+from ordersight.functions.clock import hour_of_day, minute_of_day
 from ordersight.functions.money import failed, line_amount, paid, round_money
 
 
@@ -106,3 +106,26 @@ def hourly_failure_profile(sales: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("attempts"), F.count(F.when(failed(), F.lit(1))).alias("failures"))
         .withColumn("failure_rate", F.col("failures").cast("double") / F.col("attempts").cast("double"))
     )
+
+
+def payment_retry_outcomes(sales: DataFrame) -> DataFrame:
+    """Failed payments per customer and day, and how many of them were retried.
+
+    A failure is retried when the customer paid for the same product on the same day at the same
+    minute or later; one paid line may answer several failures. Lines whose time isn't a clock
+    time neither are retried nor answer. Lines are first counted by minute, so that even a shared
+    account brings at most one row per minute of the day to the comparison.
+    """
+    line = ["customer_id", "order_date", "product_id"]
+    by_minute = (
+        sales.where("customer_id IS NOT NULL AND order_date IS NOT NULL AND payment_txn_success IN ('Y', 'N')")
+        .groupBy(*line, minute_of_day("order_time").alias("minute"))
+        .agg(F.count_if(failed()).alias("failures"), F.bool_or(paid()).alias("answers"))
+    )
+    last_paid = F.max(F.when(F.col("answers"), F.col("minute"))).over(Window.partitionBy(*line))
+    return (
+        by_minute.withColumn("retried", F.when(F.col("minute") <= last_paid, F.col("failures")).otherwise(0))
+        .groupBy("customer_id", "order_date")
+        .agg(F.sum("failures").alias("failures"), F.sum("retried").alias("retried"))
+        .where("failures > 0")
+    )

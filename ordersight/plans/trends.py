@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersight.functions.clock import hour_of_day
-from ordersight.functions.money import paid, revenue, units
+from ordersight.functions.money import line_amount, paid, revenue, round_money, units
 
 
 def daily_sales_trend(sales: DataFrame) -> DataFrame:
@@ -88,3 +88,29 @@ def category_price_bands(sales: DataFrame) -> DataFrame:
         .groupBy("product_category", price_band().alias("price_band"))
         .agg(F.count(F.lit(1)).alias("lines"), units().alias("qty"), revenue().alias("sales"))
     )
+
+
+def sales_cube(sales: DataFrame) -> DataFrame:
+    """Paid revenue, units, lines and customers for every subset of year, country, category and website.
+
+    ``level`` adds 8, 4, 2 and 1 for a year, country, category and website that is left out: 0 is the
+    finest level and 15 the grand total. Lines are first summed per customer and finest combination,
+    so only those sums are multiplied by the sixteen subsets.
+    """
+    dimensions = ["order_year", "country", "product_category", "website"]
+    finest = (
+        sales.where(paid())
+        .groupBy(F.year("order_date").alias("order_year"), *dimensions[1:], "customer_id")
+        .agg(F.sum(line_amount()).alias("amount"), F.sum("qty").alias("units"), F.count(F.lit(1)).alias("lines"))
+    )
+    return (
+        finest.cube(*dimensions)
+        .agg(
+            F.grouping_id().cast("int").alias("level"),
+            round_money(F.sum("amount")).alias("sales"),
+            F.sum("units").alias("qty"),
+            F.sum("lines").alias("transactions"),
+            F.count_distinct("customer_id").alias("customers"),
+        )
+        .select("level", *dimensions, "sales", "qty", "transactions", "customers")
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 LANDING_TRIGGER = {"processingTime": "1800 seconds"}
@@ -26,3 +28,9 @@ def run_to_completion(query: StreamingQuery, timeout_seconds: float | None = Non
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return query
+
+
+def newest_batch(spark: SparkSession, folder: str) -> int | None:
+    """The largest N whose ``batch=N`` folder holds rows. Spark moves finished files there, so a small
+    single-file table written last marks a batch as complete."""
+    return spark.read.parquet(folder).agg(F.max("batch")).first()[0]

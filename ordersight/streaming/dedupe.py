@@ -6,75 +6,54 @@ is kept. Messages with a NULL key or value are all kept.
 
 Keeping the *earliest* copy rather than the first to arrive rules out a plain
 streaming ``dropDuplicates``, and a state store holding every distinct
-message would grow with the whole topic. Instead each micro-batch writes its
-own winners (and its NULL-keyed messages) to a folder named by batch id,
-overwriting it if the batch is replayed, and the deduplicated table is the
-minimum per (key, value) over all batch folders. Taking a minimum is
-associative and commutative, so the result does not depend on how messages
-were split into batches or on the order they arrived in. ``compact`` writes
-that minimum as one table.
+message would grow with the whole topic. Instead each micro-batch is merged
+into a keyed table. Taking a minimum is associative and commutative, so the
+result does not depend on how messages were split into batches or on the
+order they arrived in.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ordersight.schema import MESSAGE_SCHEMA
 from ordersight.streaming.common import with_trigger
+from ordersight.streaming.keyed_table import BUCKETS, merge_batch, read_table
 
 _ORDER = ("timestamp", "partition", "offset")
+KEPT_SCHEMA = T.StructType([MESSAGE_SCHEMA[c] for c in ("partition", "offset", "timestamp", "key", "value")])
 
 
-def earliest_copies(messages: DataFrame) -> DataFrame:
-    """One row per message to keep: ``partition``, ``offset``, ``timestamp`` and raw
-    ``key``/``value`` bytes (batch operator; also used to compact batch folders)."""
-    has_both = F.col("key").isNotNull() & F.col("value").isNotNull()
-    copies = messages.where(has_both)
-    winners = copies.groupBy("key", "value").agg(F.min(F.struct(*_ORDER)).alias("_first")).select(
-        F.col("_first.partition").alias("partition"),
-        F.col("_first.offset").alias("offset"),
-        F.col("_first.timestamp").alias("timestamp"),
-        "key",
-        "value",
-    )
-    singles = messages.where(~has_both).select("partition", "offset", "timestamp", "key", "value")
-    return winners.unionByName(singles)
+def _identity() -> list[Column]:
+    """What copies have in common; a message with a NULL key or value is only equal to itself."""
+    incomplete = F.col("key").isNull() | F.col("value").isNull()
+    return [F.col("key"), F.col("value"), F.when(incomplete, F.struct("partition", "offset")).alias("_self")]
 
 
-def as_text(kept: DataFrame) -> DataFrame:
-    """Kept messages with key and value decoded from UTF-8."""
-    return kept.select(
-        "partition", "offset", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
-    )
+def earliest_copies(messages: DataFrame) -> DataFrame:
+    """One row per message to keep: ``partition``, ``offset``, ``timestamp`` and raw ``key``/``value`` bytes."""
+    kept = messages.groupBy(*_identity()).agg(F.min(F.struct(*_ORDER)).alias("_first"))
+    return kept.select("_first.partition", "_first.offset", "_first.timestamp", "key", "value")
 
 
 def dedupe_order_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                        query_name: str | None = None) -> StreamingQuery:
-    """Start writing each micro-batch's earliest copies to ``path/batch_id=<n>``."""
+                        query_name: str | None = None, buckets: int = BUCKETS) -> StreamingQuery:
+    """Start merging each micro-batch's earliest copies into the table at ``path``."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        earliest_copies(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch, batch_id, path, earliest_copies, F.xxhash64(*_identity()), buckets)
 
-    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     if query_name:
         writer = writer.queryName(query_name)
     return with_trigger(writer, trigger).start()
 
 
 def read_deduplicated(spark: SparkSession, path: str) -> DataFrame:
-    """The deduplicated messages over every batch folder written so far."""
-    batches = spark.read.parquet(path).drop("batch_id")
-    return as_text(earliest_copies(batches))
-
-
-def compact(spark: SparkSession, batches_path: str, table_path: str) -> None:
-    """Write the deduplicated messages of every batch folder to ``table_path``
-    (replacing it), keeping raw bytes and timestamps so it can be merged again."""
-    batches = spark.read.parquet(batches_path).drop("batch_id")
-    earliest_copies(batches).write.mode("overwrite").parquet(table_path)
-
-
-def read_compacted(spark: SparkSession, table_path: str) -> DataFrame:
-    """The compacted deduplicated table with key and value as text."""
-    return as_text(spark.read.parquet(table_path))
+    """The deduplicated messages so far, with key and value decoded from UTF-8."""
+    return read_table(spark, path, KEPT_SCHEMA).select(
+        "partition", "offset", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
+    )

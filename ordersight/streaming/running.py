@@ -2,8 +2,9 @@
 
 The aggregation state (one row per country, website or hour window) lives in
 the checkpoint's state store, so a restart resumes without double counting.
-Results are small, so each trigger rewrites the whole result table
-(``complete`` output mode through ``foreachBatch``).
+Results are small, so each trigger writes the whole result to a new folder
+(``complete`` output mode through ``foreachBatch``), and readers take the
+newest complete one.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordersight.functions.money import line_amount, paid, round_money
 from ordersight.operators.clean import ACCEPTED, clean_messages
-from ordersight.streaming.common import with_trigger
+from ordersight.streaming.common import newest_batch, with_trigger
 
 
 def _accepted(messages: DataFrame) -> DataFrame:
@@ -61,40 +62,33 @@ def message_counts_by_hour_running(messages: DataFrame) -> DataFrame:
     )
 
 
-# Running totals keyed by country, website or hour hold few keys, and each
-# micro-batch is partially aggregated before the state shuffle, so a few state
-# partitions suffice whatever the input size.
-SMALL_STATE_PARTITIONS = 8
+def few_keys_session(spark: SparkSession, state_partitions: int = 8) -> SparkSession:
+    """A session of its own for running totals with few keys.
+
+    Totals by country, website or hour are partially aggregated before the state shuffle, so a few
+    state partitions suffice whatever the input size. Spark fixes their number when a query first
+    starts and keeps it in the checkpoint. The caller's session keeps its settings.
+    """
+    own = spark.newSession()
+    own.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    own.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return own
 
 
 def write_result_table(aggregate: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                       query_name: str | None = None,
-                       state_partitions: int | None = SMALL_STATE_PARTITIONS) -> StreamingQuery:
-    """Start a complete-mode query that rewrites ``path`` with the full result each trigger.
-
-    ``state_partitions`` sets how many state-store partitions the aggregation
-    uses; Spark fixes that number when a query first starts and keeps it in the
-    checkpoint, so it only applies to a new checkpoint. ``None`` keeps the
-    session's ``spark.sql.shuffle.partitions``.
-    """
+                       query_name: str | None = None) -> StreamingQuery:
+    """Start a complete-mode query that writes the full result to a new folder under ``path`` each trigger."""
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/results/batch={batch_id}")
+        batch.sparkSession.range(1).write.mode("overwrite").parquet(f"{path}/complete/batch={batch_id}")
 
-    writer = aggregate.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
+    writer = aggregate.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     if query_name:
         writer = writer.queryName(query_name)
-    writer = with_trigger(writer, trigger)
-    if not state_partitions:
-        return writer.start()
-    conf = aggregate.sparkSession.conf
-    previous = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        conf.set("spark.sql.shuffle.partitions", previous)
+    return with_trigger(writer, trigger).start()
 
 
 def read_result_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The newest complete result."""
+    return spark.read.parquet(f"{path}/results/batch={newest_batch(spark, f'{path}/complete')}")

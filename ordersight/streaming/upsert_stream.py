@@ -1,43 +1,40 @@
 """Upserting the cleaned order stream into a sales table keyed by payment transaction.
 
-Each micro-batch's accepted lines are reduced to their latest row per key
-and written to a folder named by batch id (overwritten if the batch is
-replayed, so a restart never double-applies a batch). ``compact`` merges all
-batch folders into the keyed table; since the winner per key is a maximum of
-(timestamp, partition, offset), the merged table does not depend on how
-messages were split into batches or on their arrival order.
+Every micro-batch is merged into the table as it arrives. The row kept per key is a maximum of
+(timestamp, partition, offset), so the table does not depend on how messages were split into
+batches or on their arrival order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ordersight.operators.clean import accepted_orders, clean_messages
-from ordersight.operators.upsert import as_order_lines, latest_per_key
+from ordersight.operators.upsert import ORDER_KEY, VERSION_COLUMNS, as_order_lines, latest_per_key
+from ordersight.schema import MESSAGE_SCHEMA, ORDER_SCHEMA
 from ordersight.streaming.common import with_trigger
+from ordersight.streaming.keyed_table import BUCKETS, merge_batch, read_table
+
+MERGED_SCHEMA = T.StructType([*[MESSAGE_SCHEMA[c] for c in VERSION_COLUMNS], *ORDER_SCHEMA.fields])
 
 
 def merge_order_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                       query_name: str | None = None) -> StreamingQuery:
-    """Start writing each micro-batch's latest accepted line per transaction to ``path/batch_id=<n>``."""
+                       query_name: str | None = None, buckets: int = BUCKETS) -> StreamingQuery:
+    """Start merging each micro-batch's accepted lines into the keyed table at ``path``."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = accepted_orders(clean_messages(batch), keep=("timestamp", "partition", "offset"))
-        latest_per_key(rows).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = accepted_orders(clean_messages(batch), keep=VERSION_COLUMNS)
+        merge_batch(rows, batch_id, path, latest_per_key, F.xxhash64(ORDER_KEY), buckets)
 
-    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     if query_name:
         writer = writer.queryName(query_name)
     return with_trigger(writer, trigger).start()
 
 
-def compact(spark: SparkSession, batches_path: str, table_path: str) -> None:
-    """Merge every batch folder into the keyed table at ``table_path`` (replacing it)."""
-    batches = spark.read.parquet(batches_path).drop("batch_id")
-    latest_per_key(batches).write.mode("overwrite").parquet(table_path)
-
-
-def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """The keyed sales table as the 17 order-line columns."""
-    return as_order_lines(spark.read.parquet(table_path))
+    return as_order_lines(read_table(spark, path, MERGED_SCHEMA))

@@ -15,7 +15,7 @@ from ordersight import jobs
 from ordersight.functions.clock import hour_of_day
 from ordersight.functions.text import lenient_int, lenient_price, strict_date
 from ordersight.operators import clean
-from ordersight.plans import models, publish
+from ordersight.plans import history, models, payments, publish
 from ordersight.schema import MESSAGE_SCHEMA, ORDER_SCHEMA
 from ordersight.sources import csv_files
 from ordersight.sources.tables import read_order_lines, read_order_messages
@@ -92,3 +92,23 @@ def test_category_without_recent_sales_is_forecast_at_zero(spark, tables_small):
 def test_limited_rows_come_from_the_table(spark, tables_small):
     some, every = jobs.limit_rows(spark, tables_small), read_order_lines(spark, tables_small)
     assert some.count() == 15 and some.exceptAll(every).count() == 0
+
+
+def test_history_holds_each_line_of_each_source_once(spark, tables_small):
+    line = read_order_lines(spark, tables_small).where("order_date IS NOT NULL").limit(1).withColumns(
+        {"country": F.lit(" Peru "), "city": F.lit("  "), "order_time": F.lit("9:15 PM "), "order_date": F.to_date(F.lit("2019-05-01"))}
+    )
+    yearly = line.withColumns({"order_year": F.lit(2018), "order_hour": F.lit(7)}).drop("order_date", "order_time")
+    got = history.sales_history(line.union(line), yearly.union(yearly), line.withColumn("country", F.lit("Peru"))).collect()
+    assert {(r.source, r.country, r.city, r.order_time, r.order_year, r.order_hour) for r in got} == {
+        ("export", "Peru", None, "9:15 PM", 2019, 21), ("feed", "Peru", None, "9:15 PM", 2019, 21), ("yearly", "Peru", None, None, 2018, 7),
+    }
+    assert len(got) == 3
+
+
+def test_retries_need_a_paid_line_at_the_same_minute_or_later(spark, tables_small):
+    base = read_order_lines(spark, tables_small).limit(1)
+    lines = [("N", "9:15 AM", 1), ("N", "09:15:59 AM", 1), ("N", "10:00", 1), ("N", "soon", 1), ("N", "9:00 AM", 2), ("Y", "9:15 am", 1)]
+    made = spark.createDataFrame(lines, "payment_txn_success string, order_time string, product_id long")
+    sales = base.drop(*made.columns).withColumns({"customer_id": F.lit(7), "order_date": F.to_date(F.lit("2021-01-01"))}).join(F.broadcast(made))
+    assert [(r.failures, r.retried) for r in payments.payment_retry_outcomes(sales).collect()] == [(5, 2)]

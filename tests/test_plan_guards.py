@@ -32,7 +32,7 @@ LAZY_JOBS = [
     "approx_distinct_customers_by_country",
     "approx_line_amount_quantiles", "approx_top_products", "product_pair_counts",
     "decode_messages", "parse_order_messages", "lenient_numeric_cast", "reject_reasons_summary",
-    "partition_offsets_summary", "message_lateness_by_day", "limit_rows",
+    "partition_offsets_summary", "message_lateness_by_day", "limit_rows", "payment_retry_outcomes",
 ]
 
 # Windows that legitimately read rows straight from a scan: the offset chunks

@@ -8,6 +8,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from ordersight.functions.money import failed, is_pm, paid, units
 from ordersight.operators import relational as rel
 from ordersight.plans import reports
 from ordersight.sources.tables import read_order_lines
@@ -23,35 +24,24 @@ def rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def test_filters_match_exactly(edge):
-    assert rel.filter_payment_status(edge, "Y").count() == 10
-    assert rel.filter_payment_status(edge, "N").count() == 2
-    assert rel.filter_country(edge, "China").count() == 6
-    assert sorted(r[0] for r in rel.filter_price_range(edge, 0, 1).select("order_id").collect()) == [3, 6]
-    assert [r[0] for r in rel.filter_free_items(edge).select("order_id").collect()] == [4]
-    assert rel.filter_day_half(edge, "PM").count() == 6
-    years = rel.filter_year(edge.withColumn("order_year", F.year("order_date")), [2017, 2019])
-    assert sorted(r[0] for r in years.select("order_id").collect()) == [4, 6]
+def test_status_and_day_half_match_exactly(edge):
+    assert edge.where(paid()).count() == 10
+    assert edge.where(failed()).count() == 2
+    assert edge.where(is_pm()).count() == 6
 
 
-def test_projection_and_aggregates(edge):
-    assert rel.project_alias(edge, {"qty": "units", "country": "nation"}).columns == ["units", "nation"]
-    assert rel.project_alias(edge, ["price", "qty"]).columns == ["price", "qty"]
-    assert Counter(rows(rel.group_sum(edge.where("order_id = 10"), ["country"], "qty"))) == Counter([("Peru", None)])
+def test_aggregates(edge):
+    assert rows(edge.where("order_id = 10").groupBy("country").agg(units())) == [("Peru", None)]
     assert dict(rows(rel.group_revenue(edge, ["website"])))["a.example"] == D("114.00")
     assert dict(rows(rel.group_count_rows(edge, ["website"]))) == {"a.example": 7, "b.example": 2, "c.example": 4}
     assert dict(rows(rel.group_count_values(edge, ["website"], "product_name")))["c.example"] == 3
-    assert dict(rows(rel.group_max_of_sums(edge, ["country"], ["product_name"], "qty")))["China"] == 14
 
 
-def test_sorting_limits_and_unions(edge):
-    ordered = rows(rel.sort_rows(edge.select("qty", "order_id"), ["qty", "order_id"], [True, False]))
+def test_sorting_and_limits(edge):
+    ordered = rows(edge.select("qty", "order_id").orderBy(*rel.order_columns(["qty", "order_id"], [True, False])))
     assert ordered[0] == (9, 11) and ordered[-1] == (None, 10)
     assert rows(rel.top_k(edge.select("order_id", "qty"), "qty", 3, tie_keys=["order_id"])) == [(11, 9), (4, 7), (1, 5)]
     assert rows(rel.top_k(edge.select("order_id", "qty"), "qty", 2, descending=False, tie_keys=["order_id"])) == [(10, None), (6, 1)]
-    assert rel.limit_rows(edge, 4).count() == 4
-    a, b = edge.select("order_id").limit(2), edge.select("order_id").limit(2)
-    assert rel.union_all(a, b, a).count() == 6
 
 
 def test_am_pm_equals_join_of_halves(spark, tables_mid):
@@ -59,15 +49,14 @@ def test_am_pm_equals_join_of_halves(spark, tables_mid):
     time_sales = reports.derive_time_sales(sales)
     pm = time_sales.where(F.col("order_time").endswith("PM")).groupBy("country").agg(F.round(F.sum("sales"), 2).cast("decimal(38,2)").alias("pm_sales"))
     am = time_sales.where(F.col("order_time").endswith("AM")).groupBy("country").agg(F.round(F.sum("sales"), 2).cast("decimal(38,2)").alias("am_sales"))
-    joined = rel.join_two_aggregates(pm, am, "country")
+    joined = pm.join(am, "country")
     assert Counter(rows(joined)) == Counter(rows(reports.am_pm_sales(time_sales)))
 
 
 def test_free_and_cheap_equals_three_way_join(spark, tables_mid):
     sales = read_order_lines(spark, tables_mid)
-    ok = rel.filter_payment_status(sales, "Y")
-    cheap = rel.group_sum(rel.filter_price_range(ok, 0, 1), ["website"], "qty", "under_dollar_qty")
-    free = rel.group_sum(rel.filter_free_items(ok), ["website"], "qty", "free_qty")
+    cheap = sales.where(paid() & (F.col("price") > 0) & (F.col("price") < 1)).groupBy("website").agg(units().alias("under_dollar_qty"))
+    free = sales.where(paid() & (F.col("price") == 0)).groupBy("website").agg(units().alias("free_qty"))
     total = rel.group_revenue(sales, ["website"], "total_sales")
-    joined = rel.join_three_aggregates(total, cheap, free, "website")
+    joined = total.join(cheap, "website").join(free, "website")
     assert Counter(rows(joined)) == Counter(rows(reports.website_free_and_cheap_units(sales)))

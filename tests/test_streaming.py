@@ -16,7 +16,7 @@ from ordersight.operators import clean
 from ordersight.plans.reports import sales_by_country
 from ordersight.sources.messages import file_message_stream
 from ordersight.sources.tables import read_order_messages
-from ordersight.streaming import dedupe, landing, running, sales_stream, upsert_stream
+from ordersight.streaming import dedupe, keyed_table, landing, running, sales_stream, upsert_stream
 from ordersight.streaming.common import BACKFILL_TRIGGER, run_to_completion
 from ordersight.operators.upsert import latest_per_key
 
@@ -147,8 +147,7 @@ def test_upsert_does_not_depend_on_batches(spark, tables_small, feed, scratch_di
         release(p)
     run = os.path.join(scratch_dir, "merge")
     _run(upsert_stream.merge_order_stream(_stream(spark, folder), f"{run}/batches", f"{run}/ckpt", BACKFILL_TRIGGER))
-    upsert_stream.compact(spark, f"{run}/batches", f"{run}/merged")
-    merged = Counter(tuple(r) for r in upsert_stream.read_merged(spark, f"{run}/merged").collect())
+    merged = Counter(tuple(r) for r in upsert_stream.read_merged(spark, f"{run}/batches").collect())
     accepted = clean.accepted_orders(clean.clean_messages(read_order_messages(spark, tables_small)),
                                      keep=("timestamp", "partition", "offset"))
     once = latest_per_key(accepted).drop("timestamp", "partition", "offset")
@@ -189,3 +188,24 @@ def test_landed_text_cleans_to_the_same_sales_and_report(spark, tables_small, fe
     assert Counter(tuple(r) for r in from_landed.collect()) == Counter(tuple(r) for r in direct.collect())
     from ordersight.plans.reports import top_countries_by_sales
     assert top_countries_by_sales(from_landed).collect() == top_countries_by_sales(direct).collect()
+
+
+def test_merging_rewrites_only_touched_buckets_and_replays_change_nothing(spark, scratch_dir):
+    def batch(*rows):  # made-up versions of a few keys
+        return spark.createDataFrame(list(rows), "payment_txn_id string, timestamp int, partition int, offset int")
+
+    def table():
+        return {tuple(r) for r in keyed_table.read_table(spark, scratch_dir, batch().schema).collect()}
+
+    def merge(rows, batch_id):
+        keyed_table.merge_batch(rows, batch_id, scratch_dir, latest_per_key, F.xxhash64("payment_txn_id"), buckets=8)
+
+    merge(batch(), 0)
+    assert table() == set()
+    merge(batch(*[(f"k{i}", 1, 0, i) for i in range(40)]), 1)
+    merge(batch(("k3", 2, 0, 50), ("k3", 0, 0, 51)), 2)
+    want = {(f"k{i}", 1, 0, i) for i in range(40) if i != 3} | {("k3", 2, 0, 50)}
+    assert table() == want
+    assert len([d for d in os.listdir(f"{scratch_dir}/rows/batch=2") if d.startswith("bucket=")]) == 1
+    merge(batch(("k3", 2, 0, 50), ("k3", 0, 0, 51)), 2)
+    assert table() == want
