@@ -5,6 +5,9 @@ signed axis is its hash. Every table has rotations of its own; queries also look
 nearest axes. Vectors of any length reach the unit sphere by one more coordinate, which keeps the
 order of inner products. Candidates are ranked by exact inner products of the original vectors.
 
+How finely space can be divided depends on how near the neighbours are, so some queries are first
+compared with all vectors: cells are made larger until the tables find nearly all their neighbours.
+
 Equal vectors are searched once: no answer holds more of them than it has places.
 """
 
@@ -23,6 +26,8 @@ from ordersight.llm.tables import read_corpus, stored
 BUCKET_POINTS = 400
 PART_POINTS = 5_000
 QUERY_BLOCK = 2_000
+TRIED_QUERIES = 100
+MIN_FOUND = 0.98
 FOUND = "query bigint, vec_id bigint, score double"
 
 
@@ -37,41 +42,61 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     return x / math.sqrt(size)
 
 
-def axis_codes(unit: np.ndarray, table: int, hashes: int, probes: int) -> np.ndarray:
-    """The ``probes`` likeliest codes of every row: nearest signed axes under ``hashes`` rotations."""
+def hash_widths(cells: int, axes: int) -> list[int]:
+    """How many signed axes each rotation chooses from to make ``cells`` cells; both are powers of two."""
+    widths = []
+    while cells > 1:
+        widths.append(min(cells, axes))
+        cells //= widths[-1]
+    return widths
+
+
+def axis_codes(unit: np.ndarray, table: int, widths: list[int], probes: int) -> np.ndarray:
+    """The ``probes`` likeliest codes of every row: nearest signed axes under one rotation per width."""
     size = 1 << (unit.shape[1] - 1).bit_length()
     padded = np.zeros((len(unit), size))
     padded[:, : unit.shape[1]] = unit
     codes, costs = np.zeros((len(unit), 1), dtype=np.int64), np.zeros((len(unit), 1))
-    for k in range(hashes):
+    for k, width in enumerate(widths):
         signs = np.random.default_rng([table, k]).choice([-1.0, 1.0], (3, size))
         turned = padded
         for s in signs:
             turned = hadamard(turned * s)
-        both = np.concatenate([turned, -turned], axis=1)
+        both = np.concatenate([turned[:, : width // 2], -turned[:, : width // 2]], axis=1)
         near = np.argsort(-both, axis=1)[:, :probes]
         gaps = both.max(axis=1, keepdims=True) - np.take_along_axis(both, near, 1)
-        joined = (codes[:, :, None] * (2 * size) + near[:, None, :]).reshape(len(unit), -1)
+        joined = (codes[:, :, None] * width + near[:, None, :]).reshape(len(unit), -1)
         total = (costs[:, :, None] + gaps[:, None, :] ** 2).reshape(len(unit), -1)
         best = np.argsort(total, axis=1, kind="stable")[:, :probes]
         codes, costs = np.take_along_axis(joined, best, 1), np.take_along_axis(total, best, 1)
     return codes
 
 
-def _codes(vectors: DataFrame, tables: int, hashes: int, probes: int, longest: float, is_query: bool) -> DataFrame:
+def on_sphere(x: np.ndarray, longest: float, is_query: bool) -> np.ndarray:
+    """Unit vectors with one more coordinate: 0 for queries, what is missing to ``longest`` for points."""
+    x = x / (np.linalg.norm(x, axis=1, keepdims=True) if is_query else longest)
+    rest = np.sqrt(np.maximum(0.0, 1 - (x**2).sum(axis=1, keepdims=True)))
+    return np.concatenate([x, rest * (not is_query)], axis=1)
+
+
+def share_found(queries: np.ndarray, near: np.ndarray, tables: int, widths: list[int], probes: int) -> float:
+    """Share of rows whose query and near point, both on the sphere, meet in at least one table."""
+    met = np.zeros(len(queries), dtype=bool)
+    for table in range(tables):
+        met |= (axis_codes(queries, table, widths, probes) == axis_codes(near, table, widths, 1)).any(axis=1)
+    return float(met.mean())
+
+
+def _codes(vectors: DataFrame, tables: int, widths: list[int], probes: int, longest: float, is_query: bool) -> DataFrame:
     """(id, vector, tab, bucket) of (id, vector) for every table and probe."""
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if not len(batch):
                 continue
-            x = np.stack(batch["vector"].to_numpy()).astype(float)
-            scale = np.linalg.norm(x, axis=1, keepdims=True) if is_query else longest
-            x = x / scale
-            rest = np.sqrt(np.maximum(0.0, 1 - (x**2).sum(axis=1, keepdims=True)))
-            unit = np.concatenate([x, rest * (not is_query)], axis=1)
+            unit = on_sphere(np.stack(batch["vector"].to_numpy()).astype(float), longest, is_query)
             for table in range(tables):
-                codes = axis_codes(unit, table, hashes, probes)
+                codes = axis_codes(unit, table, widths, probes)
                 for k in range(codes.shape[1]):
                     yield pd.DataFrame({"id": batch["id"], "vector": batch["vector"], "tab": table, "bucket": codes[:, k]})
 
@@ -98,6 +123,37 @@ def _usable(vector: Column) -> Column:
     return vector.isNotNull() & fine & F.exists(vector, lambda x: x != 0)
 
 
+def _compared(points: DataFrame, some: pd.DataFrame, k: int) -> DataFrame:
+    """The best ``k`` points of each batch, at least, for every query in ``some``."""
+    query_ids, wanted = some["id"].to_numpy(), np.stack(some["vector"])
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield best_products(query_ids, wanted, batch["id"].to_numpy(), np.stack(batch["vector"]), k)
+
+    return points.mapInPandas(compare, FOUND)
+
+
+def _fitting_widths(points: DataFrame, asking: DataFrame, count: int, length: int, longest: float, k: int, tables: int, probes: int) -> list[int]:
+    """The finest cells, of ``BUCKET_POINTS`` points or more, in which tried queries find their nearest."""
+    axes = 2 * (1 << length.bit_length())
+    cells = max(axes, 1 << round(math.log2(max(count / BUCKET_POINTS, 1))))
+    tried = asking.orderBy(F.xxhash64("id"), "id").limit(TRIED_QUERIES).toPandas()
+    if not len(tried):
+        return hash_widths(cells, axes)
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    best = _compared(points, tried, k + 1).where("query != vec_id").withColumn("place", place).where(F.col("place") <= k)
+    near = points.join(F.broadcast(stored(best.select("query", F.col("vec_id").alias("id")), "tried-neighbours")), "id").toPandas()
+    if not len(near):
+        return hash_widths(cells, axes)
+    pairs = near.merge(tried.rename(columns={"id": "query", "vector": "asked"}), on="query")
+    queries, found = on_sphere(np.stack(pairs["asked"]), longest, True), on_sphere(np.stack(pairs["vector"]), longest, False)
+    while cells > 1 and share_found(queries, found, tables, hash_widths(cells, axes), probes) < MIN_FOUND:
+        cells //= 2
+    return hash_widths(cells, axes)
+
+
 def nearest_neighbours(
     vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 24, probes: int = 10, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
@@ -119,12 +175,11 @@ def nearest_neighbours(
     points = stored(rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).select("id", "vector"), "points")
     asking = stored(rows.where("asks").groupBy("vector").agg(F.min("id").alias("id")), "queries")
 
-    axes = 2 * (1 << int(length).bit_length())
-    hashes = max(1, round(math.log(max(count / BUCKET_POINTS, 1)) / math.log(axes)))
-    coded = stored(_codes(points, tables, hashes, 1, math.sqrt(longest), False), "point-codes")
+    widths = _fitting_widths(points, asking, count, int(length), math.sqrt(longest), k, tables, probes)
+    coded = stored(_codes(points, tables, widths, 1, math.sqrt(longest), False), "point-codes")
     sizes = stored(coded.groupBy("tab", "bucket").agg(F.ceil(F.count(F.lit(1)) / PART_POINTS).cast("int").alias("parts")), "bucket-sizes")
     dealt = coded.join(sizes, ["tab", "bucket"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    asked = _codes(asking, tables, hashes, probes, math.sqrt(longest), True).join(sizes, ["tab", "bucket"])
+    asked = _codes(asking, tables, widths, probes, math.sqrt(longest), True).join(sizes, ["tab", "bucket"])
     asked = stored(asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))), "query-codes")
 
     def rank(own: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
@@ -139,14 +194,7 @@ def nearest_neighbours(
     short = stored(asking.join(enough, "id", "left_anti").withColumn("block", F.pmod(F.xxhash64("id"), F.lit(1 + count // (20 * QUERY_BLOCK)))), "short-queries")
     for (block,) in short.select("block").distinct().collect():
         some = short.where(F.col("block") == block).toPandas()
-        query_ids, wanted = some["id"].to_numpy(), np.stack(some["vector"])
-
-        def compare(batches: Iterator[pd.DataFrame], query_ids: np.ndarray = query_ids, wanted: np.ndarray = wanted) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                if len(batch):
-                    yield best_products(query_ids, wanted, batch["id"].to_numpy(), np.stack(batch["vector"]), k + 1)
-
-        found = found.union(stored(points.mapInPandas(compare, FOUND), "compared")).distinct()
+        found = found.union(stored(_compared(points, some, k + 1), "compared")).distinct()
 
     nearest = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     answers = found.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1)
