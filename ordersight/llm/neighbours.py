@@ -3,7 +3,8 @@
 A fast pseudo-rotation (sign flips and Hadamard transforms) turns a unit vector, and its nearest
 signed axis is its hash. Every table has rotations of its own; queries also look at their next
 nearest axes. Vectors of any length reach the unit sphere by one more coordinate, which keeps the
-order of inner products. Candidates are ranked by exact inner products of the original vectors.
+order of inner products; it would drown the direction of short vectors, so vectors are hashed by
+ranges of similar length, each scaled by its own longest. Candidates are ranked by exact inner products of the original vectors.
 
 How finely space can be divided depends on how near the neighbours are, so some queries are first
 compared with all vectors: cells are made larger until the tables find nearly all their neighbours.
@@ -28,6 +29,7 @@ PART_POINTS = 5_000
 QUERY_BLOCK = 2_000
 TRIED_QUERIES = 100
 MIN_FOUND = 0.98
+LENGTH_RATIO = 1.2
 FOUND = "query bigint, vec_id bigint, score double"
 
 
@@ -72,9 +74,9 @@ def axis_codes(unit: np.ndarray, table: int, widths: list[int], probes: int) ->
     return codes
 
 
-def on_sphere(x: np.ndarray, longest: float, is_query: bool) -> np.ndarray:
+def on_sphere(x: np.ndarray, longest: np.ndarray, is_query: bool) -> np.ndarray:
     """Unit vectors with one more coordinate: 0 for queries, what is missing to ``longest`` for points."""
-    x = x / (np.linalg.norm(x, axis=1, keepdims=True) if is_query else longest)
+    x = x / (np.linalg.norm(x, axis=1, keepdims=True) if is_query else longest[:, None])
     rest = np.sqrt(np.maximum(0.0, 1 - (x**2).sum(axis=1, keepdims=True)))
     return np.concatenate([x, rest * (not is_query)], axis=1)
 
@@ -87,20 +89,20 @@ def share_found(queries: np.ndarray, near: np.ndarray, tables: int, widths: list
     return float(met.mean())
 
 
-def _codes(vectors: DataFrame, tables: int, widths: list[int], probes: int, longest: float, is_query: bool) -> DataFrame:
-    """(id, vector, tab, bucket) of (id, vector) for every table and probe."""
+def _codes(vectors: DataFrame, tables: int, widths: list[int], probes: int, is_query: bool) -> DataFrame:
+    """(id, vector, longest, tab, bucket) of (id, vector, longest) for every table and probe."""
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if not len(batch):
                 continue
-            unit = on_sphere(np.stack(batch["vector"].to_numpy()).astype(float), longest, is_query)
+            unit = on_sphere(np.stack(batch["vector"].to_numpy()).astype(float), batch["longest"].to_numpy(), is_query)
             for table in range(tables):
                 codes = axis_codes(unit, table, widths, probes)
                 for k in range(codes.shape[1]):
-                    yield pd.DataFrame({"id": batch["id"], "vector": batch["vector"], "tab": table, "bucket": codes[:, k]})
+                    yield batch.assign(tab=table, bucket=codes[:, k])
 
-    return vectors.select("id", "vector").mapInPandas(code, "id bigint, vector array<double>, tab int, bucket bigint")
+    return vectors.select("id", "vector", "longest").mapInPandas(code, "id bigint, vector array<double>, longest double, tab int, bucket bigint")
 
 
 def best_products(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, points: np.ndarray, k: int) -> pd.DataFrame:
@@ -135,11 +137,11 @@ def _compared(points: DataFrame, some: pd.DataFrame, k: int) -> DataFrame:
     return points.mapInPandas(compare, FOUND)
 
 
-def _fitting_widths(points: DataFrame, asking: DataFrame, count: int, length: int, longest: float, k: int, tables: int, probes: int) -> list[int]:
+def _fitting_widths(points: DataFrame, asking: DataFrame, count: int, length: int, k: int, tables: int, probes: int) -> list[int]:
     """The finest cells, of ``BUCKET_POINTS`` points or more, in which tried queries find their nearest."""
     axes = 2 * (1 << length.bit_length())
     cells = max(axes, 1 << round(math.log2(max(count / BUCKET_POINTS, 1))))
-    tried = asking.orderBy(F.xxhash64("id"), "id").limit(TRIED_QUERIES).toPandas()
+    tried = asking.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(TRIED_QUERIES).toPandas()
     if not len(tried):
         return hash_widths(cells, axes)
     place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
@@ -148,7 +150,7 @@ def _fitting_widths(points: DataFrame, asking: DataFrame, count: int, length: in
     if not len(near):
         return hash_widths(cells, axes)
     pairs = near.merge(tried.rename(columns={"id": "query", "vector": "asked"}), on="query")
-    queries, found = on_sphere(np.stack(pairs["asked"]), longest, True), on_sphere(np.stack(pairs["vector"]), longest, False)
+    queries, found = on_sphere(np.stack(pairs["asked"]), pairs["longest"].to_numpy(), True), on_sphere(np.stack(pairs["vector"]), pairs["longest"].to_numpy(), False)
     while cells > 1 and share_found(queries, found, tables, hash_widths(cells, axes), probes) < MIN_FOUND:
         cells //= 2
     return hash_widths(cells, axes)
@@ -166,20 +168,26 @@ def nearest_neighbours(
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("asks"))
     rows = stored(rows.where(F.col("id").isNotNull() & _usable(F.col("vector"))), "vectors")
-    length, longest, count = rows.agg(F.max(F.size("vector")), F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)), F.count(F.lit(1))).first()
+    length, count = rows.agg(F.max(F.size("vector")), F.count(F.lit(1))).first()
     spark = vectors.sparkSession
     if not count:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     rows = rows.where(F.size("vector") == length)
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    points = stored(rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).select("id", "vector"), "points")
-    asking = stored(rows.where("asks").groupBy("vector").agg(F.min("id").alias("id")), "queries")
-
-    widths = _fitting_widths(points, asking, count, int(length), math.sqrt(longest), k, tables, probes)
-    coded = stored(_codes(points, tables, widths, 1, math.sqrt(longest), False), "point-codes")
-    sizes = stored(coded.groupBy("tab", "bucket").agg(F.ceil(F.count(F.lit(1)) / PART_POINTS).cast("int").alias("parts")), "bucket-sizes")
-    dealt = coded.join(sizes, ["tab", "bucket"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    asked = _codes(asking, tables, widths, probes, math.sqrt(longest), True).join(sizes, ["tab", "bucket"])
+    kept = rows.withColumn("copy", copy).where(F.col("copy") <= k + 1)
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
+    sized = stored(kept.select("id", "vector", F.greatest(F.least(norm, F.lit(1e150)), F.lit(1e-150)).alias("norm")), "lengths")
+    top = sized.agg(F.max("norm")).first()[0]
+    sized = sized.withColumn("span", F.floor((math.log(top) - F.log("norm")) / math.log(LENGTH_RATIO)).cast("int"))
+    longest = F.broadcast(sized.groupBy("span").agg(F.max("norm").alias("longest")))
+    points = stored(sized.join(longest, "span").select("id", "vector", "longest"), "points")
+    asking = stored(rows.where("asks").groupBy("vector").agg(F.min("id").alias("id")).withColumn("longest", F.lit(1.0)), "queries")
+
+    widths = _fitting_widths(points, asking, count, int(length), k, tables, probes)
+    coded = stored(_codes(points, tables, widths, 1, False), "point-codes")
+    sizes = stored(coded.groupBy("tab", "bucket", "longest").agg(F.ceil(F.count(F.lit(1)) / PART_POINTS).cast("int").alias("parts")), "bucket-sizes")
+    dealt = coded.join(sizes, ["tab", "bucket", "longest"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    asked = _codes(asking, tables, widths, probes, True).drop("longest").join(sizes, ["tab", "bucket"])
     asked = stored(asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))), "query-codes")
 
     def rank(own: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
@@ -187,7 +195,7 @@ def nearest_neighbours(
             return pd.DataFrame({"query": [], "vec_id": [], "score": []})
         return best_products(own["id"].to_numpy(), np.stack(own["vector"]), near["id"].to_numpy(), np.stack(near["vector"]), k + 1)
 
-    keys = ["tab", "bucket", "part"]
+    keys = ["tab", "bucket", "longest", "part"]
     found = stored(asked.groupBy(*keys).cogroup(dealt.groupBy(*keys)).applyInPandas(rank, FOUND).distinct(), "candidates")
 
     enough = found.groupBy("query").count().where(F.col("count") >= min(k + 1, count)).select(F.col("query").alias("id"))
