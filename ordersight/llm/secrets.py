@@ -3,7 +3,9 @@
 A vocabulary learned on ordinary text has long tokens for words and only short ones for
 random characters. A long string with few characters per token is therefore likely a key or
 a password. Digests of the usual lengths, UUIDs and plain numbers look random too, but are
-identifiers, so they don't count.
+identifiers, so they don't count. Words joined to a key must not hide it, so the parts between
+separators are tested as well as the whole. Compounds and rare words can have short tokens, so
+letters without digits or inner capitals count only from 20 on, other strings from 12 on.
 """
 
 from __future__ import annotations
@@ -26,7 +28,9 @@ ASSIGN = re.compile(
 ASSIGN_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+PART = re.compile(r"[A-Za-z0-9+]+")
+INNER_CAPITAL = re.compile(r"[a-z][A-Z]")
 MIXED = re.compile(r"(?=.*[A-Za-z])(?=.*[0-9])", re.DOTALL)
 KNOWN_IDENTIFIER = re.compile(
     r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
@@ -49,6 +53,42 @@ def _encoding(ranks: bytes):
     )
 
 
+def _is_random(string: str, encoding, max_chars_per_token: float, is_part: bool) -> bool:
+    """Whether a string is long and irregular enough for a key and has few characters per token."""
+    if string.isdigit() or KNOWN_IDENTIFIER.fullmatch(string):
+        return False
+    joined = not PART.fullmatch(string)
+    if not MIXED.match(string) and not INNER_CAPITAL.search(string):
+        if joined or len(string) < 20:
+            return False
+    elif len(string) < 20 and (joined or len(string) < 12):
+        return False
+    elif (is_part or len(string) < 20) and 4 * sum(c.isalpha() for c in string) < len(string):
+        return False  # dates and times
+    return len(string) < max_chars_per_token * len(encoding.encode_ordinary(string))
+
+
+def random_spans(string: str, encoding, max_chars_per_token: float) -> list[tuple[int, int]]:
+    """(start, end) of the whole string if it is random, else of its random parts."""
+    if _is_random(string, encoding, max_chars_per_token, False):
+        return [(0, len(string))]
+    parts = [m.span() for m in PART.finditer(string)]
+    if KNOWN_IDENTIFIER.fullmatch(string) or parts == [(0, len(string))] or not any(b - a >= 12 for a, b in parts) and len(string) < 20:
+        return []
+    runs: list[list[tuple[int, int]]] = [[]]
+    for a, b in parts:
+        if b - a < max_chars_per_token * len(encoding.encode_ordinary(string[a:b])) and not KNOWN_IDENTIFIER.fullmatch(string[a:b]):
+            runs[-1].append((a, b))
+        else:
+            runs.append([])
+    found = []
+    for run in filter(None, runs):
+        whole = (run[0][0], run[-1][1])
+        tries = [whole] if _is_random(string[slice(*whole)], encoding, max_chars_per_token, True) else run
+        found += [(a, b) for a, b in tries if _is_random(string[a:b], encoding, max_chars_per_token, True)]
+    return found
+
+
 def secret_spans(text: str, encoding, max_chars_per_token: float) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret, by start and then kind; overlaps of kinds stay."""
     found = []
@@ -59,13 +99,9 @@ def secret_spans(text: str, encoding, max_chars_per_token: float) -> list[tuple[
     found += [(*m.span(), "hex") for m in HEX.finditer(text)]
     known = list(found)
     for m in CANDIDATE.finditer(text):
-        string = m[0]
-        if not MIXED.match(string) or KNOWN_IDENTIFIER.fullmatch(string):
-            continue
         if any(start < m.end() and m.start() < end for start, end, _ in known):
             continue
-        if len(string) < max_chars_per_token * len(encoding.encode_ordinary(string)):
-            found.append((*m.span(), "random"))
+        found += [(m.start() + a, m.start() + b, "random") for a, b in random_spans(m[0], encoding, max_chars_per_token)]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
