@@ -36,6 +36,7 @@ KNOWN_IDENTIFIER = re.compile(
     r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
     r"|[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12})"
 )
+JOINED_IDENTIFIER = re.compile(rf"(?<![A-Za-z0-9+]){KNOWN_IDENTIFIER.pattern}(?![A-Za-z0-9+])")
 MAX_CHARS_PER_TOKEN = 2.2
 KINDS = ("assign", "access", "hex", "random")
 
@@ -89,6 +90,17 @@ def random_spans(string: str, encoding, max_chars_per_token: float) -> list[tupl
     return found
 
 
+def _pieces(text: str, start: int, end: int, known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What ``known`` spans leave of text[start:end], without the separators next to them."""
+    at = start
+    for a, b in [*sorted(k for k in known if k[0] < end and start < k[1]), (end, end)]:
+        left = at if at == start else at + len(text[at:a]) - len(text[at:a].lstrip("/_=-"))
+        right = a if a == end else at + len(text[at:a].rstrip("/_=-"))
+        if left < right:
+            yield left, right
+        at = max(at, b)
+
+
 def secret_spans(text: str, encoding, max_chars_per_token: float) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret, by start and then kind; overlaps of kinds stay."""
     found = []
@@ -97,11 +109,11 @@ def secret_spans(text: str, encoding, max_chars_per_token: float) -> list[tuple[
         found += [(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(*m.span(), "access") for m in ACCESS.finditer(text)]
     found += [(*m.span(), "hex") for m in HEX.finditer(text)]
-    known = list(found)
+    known = [(start, end) for start, end, _ in found]
     for m in CANDIDATE.finditer(text):
-        if any(start < m.end() and m.start() < end for start, end, _ in known):
-            continue
-        found += [(m.start() + a, m.start() + b, "random") for a, b in random_spans(m[0], encoding, max_chars_per_token)]
+        identifiers = [i.span() for i in JOINED_IDENTIFIER.finditer(text, *m.span())] if len(m[0]) >= 32 else []
+        for start, end in _pieces(text, *m.span(), known + identifiers):
+            found += [(start + a, start + b, "random") for a, b in random_spans(text[start:end], encoding, max_chars_per_token)]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
