@@ -1,8 +1,9 @@
 """Quality rules: compare each document with its language by Jensen-Shannon distance.
 
 Two histograms describe a document: its characters by class, and how often it uses its
-language's most common words. The reference of a language is the mean histogram of its
-documents that pass the base rules. A document far from its reference in either histogram
+language's most common words. The reference of a language is made of medians, first over the
+documents of each source that pass the base rules and then over the sources, so neither one
+large source nor junk within the sources shifts it. A document far from its reference in either histogram
 is rejected; short documents, whose histograms say little, are not judged.
 
 Everything runs as built-in expressions on one row per document, so neither long texts
@@ -61,7 +62,7 @@ def words_in_repeats(ordered: str) -> Column:
     return F.aggregate(F.sort_array(starts), nothing, cover, lambda state: state["words"])
 
 
-def document_measures(docs: DataFrame, id_col: str, text_col: str, lang_col: str, common_words: dict[str, list[str]]) -> DataFrame:
+def document_measures(docs: DataFrame, id_col: str, text_col: str, lang_col: str, source_col: str, common_words: dict[str, list[str]]) -> DataFrame:
     """Counts of each document: the base rules' and both histograms'."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     common = F.coalesce(
@@ -71,8 +72,8 @@ def document_measures(docs: DataFrame, id_col: str, text_col: str, lang_col: str
     most = max((len(words) for words in common_words.values()), default=0)
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
 
-    split = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), text.alias("text")).select(
-        "id", "lang", "text", F.array_remove(F.split("text", SPACES), "").alias("words")
+    split = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(source_col).alias("source"), text.alias("text")).select(
+        "id", "lang", "source", "text", F.array_remove(F.split("text", SPACES), "").alias("words")
     )
     listed = sorted({word for words in common_words.values() for word in words})
     split = (
@@ -84,7 +85,7 @@ def document_measures(docs: DataFrame, id_col: str, text_col: str, lang_col: str
         .withColumn("listed", F.filter("words", lambda w: w.isin(listed)))
     )
     counted = split.select(
-        "id", "lang",
+        "id", "lang", "source",
         F.size("words").cast("long").alias("n_words"),
         F.length("text").cast("long").alias("n_chars"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -97,7 +98,7 @@ def document_measures(docs: DataFrame, id_col: str, text_col: str, lang_col: str
         F.transform("listed", lambda w: F.array_position(common, w)).alias("common"),
     )
     return counted.select(
-        "id", "lang", "n_words", "n_chars", "word_chars", "n_symbols", "n_upper", "n_digits", "n_punctuation", "n_dup_lines",
+        "id", "lang", "source", "n_words", "n_chars", "word_chars", "n_symbols", "n_upper", "n_digits", "n_punctuation", "n_dup_lines",
         "n_repeat_words",
         F.array(*[(F.size("common") - F.size(F.array_remove("common", k))).cast("long") for k in range(1, most + 1)]).alias("common_counts"),
     )
@@ -109,6 +110,12 @@ def _shares(counts: Column, total: Column) -> Column:
     return F.transform(all_counts, lambda x: x / F.greatest(total, F.lit(1)))
 
 
+def _as_shares(bins: list[str]) -> Column:
+    """Columns as parts of their sum; NULL where nothing is known."""
+    total = sum((F.col(b) for b in bins[1:]), F.col(bins[0]))
+    return F.when(total > 0, F.array(*[F.col(b) / F.when(total > 0, total) for b in bins]))
+
+
 def jensen_shannon_distance(p: Column, q: Column) -> Column:
     """Square root of the Jensen-Shannon divergence in bits, between 0 and 1."""
 
@@ -124,9 +131,10 @@ def judge_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
+    source_col: str = "source",
     common_words: dict[str, list[str]] | None = None,
     max_class_distance: float = 0.33,
-    max_word_distance: float = 0.3,
+    max_word_distance: float = 0.27,
     min_chars: int = 200,
     min_words: int = 100,
 ) -> DataFrame:
@@ -137,11 +145,11 @@ def judge_documents(
     characters and lie over ``max_class_distance`` from their language's character classes,
     or at least ``min_words`` words and over ``max_word_distance`` from its common words. A
     distance that isn't judged is NULL: short documents, languages without a word list, and
-    languages in which no document passes the base rules. NULL and empty texts have no words
+    languages in which no document long enough passes the base rules. NULL and empty texts have no words
     and fail. Documents without a language form a language of their own. Each input row gives
     one output row, also where ids repeat; other columns are ignored.
     """
-    measured = stored(document_measures(docs, id_col, text_col, lang_col, common_words or COMMON_WORDS), "text-measures")
+    measured = stored(document_measures(docs, id_col, text_col, lang_col, source_col, common_words or COMMON_WORDS), "text-measures")
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     classes = F.array("n_upper", "n_digits", "n_punctuation", "n_symbols", F.col("n_chars") - F.col("word_chars"))
     shares = measured.withColumns({
@@ -150,13 +158,14 @@ def judge_documents(
         "used": _shares(F.col("common_counts"), F.col("n_words")),
     })
     class_count, word_count = 6, 1 + max((len(w) for w in (common_words or COMMON_WORDS).values()), default=0)
-    references = stored(
-        shares.where(~F.col("base_failed")).groupBy(F.col("lang").alias("of")).agg(
-            F.array(*[F.avg(F.col("classes")[k]) for k in range(class_count)]).alias("usual_classes"),
-            F.array(*[F.avg(F.col("used")[k]) for k in range(word_count)]).alias("usual_words"),
-        ),
-        "language-references",
+    judgeable = {"classes": F.col("n_chars") >= min_chars, "used": F.col("n_words") >= min_words}
+    bins = {f"{name}_{k}": (name, k) for name, count in (("classes", class_count), ("used", word_count)) for k in range(count)}
+    by_source = shares.where(~F.col("base_failed")).groupBy("lang", "source").agg(
+        *[F.percentile_approx(F.when(judgeable[name], F.col(name)[k]), 0.5, 1000).alias(b) for b, (name, k) in bins.items()]
     )
+    medians = by_source.groupBy(F.col("lang").alias("of")).agg(*[F.median(b).alias(b) for b in bins])
+    usual = {name: _as_shares([b for b, (of, _) in bins.items() if of == name]) for name in judgeable}
+    references = stored(medians.select("of", usual["classes"].alias("usual_classes"), usual["used"].alias("usual_words")), "language-references")
     listed = F.col("lang").isin(list(common_words or COMMON_WORDS))
     judged = shares.join(references, F.col("lang").eqNullSafe(F.col("of")), "left").withColumns({
         "class_distance": F.when(F.col("n_chars") >= min_chars, jensen_shannon_distance(F.col("classes"), F.col("usual_classes"))),
