@@ -44,7 +44,7 @@ KINDS = ("assign", "access", "hex", "random")
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _encoding(ranks: bytes):
+def ranks_encoding(ranks: bytes):
     """The vocabulary of a rank file."""
     import tiktoken
 
@@ -133,7 +133,7 @@ def find_secrets(docs: DataFrame, ranks_file: str, max_chars_per_token: float =
 
     @F.pandas_udf("array<struct<start:bigint,end:bigint,kind:string>>")
     def spans(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = _encoding(ranks.value)
+        encoding = ranks_encoding(ranks.value)
         for texts in batches:
             yield pd.Series([
                 [{"start": a, "end": b, "kind": k} for a, b, k in secret_spans(t or "", encoding, max_chars_per_token)]
@@ -154,7 +154,7 @@ def redact_secrets(
 
     @F.pandas_udf("string")
     def masked(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = _encoding(ranks.value)
+        encoding = ranks_encoding(ranks.value)
 
         def one(text: str | None) -> str | None:
             if text is None:
@@ -183,7 +183,7 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     @F.pandas_udf("n_assign bigint, n_access bigint, n_hex bigint, n_random bigint, base_sha256 string, spans string")
     def summary(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoding = _encoding(ranks.value)
+        encoding = ranks_encoding(ranks.value)
         for texts in batches:
             rows = []
             for text in texts:
