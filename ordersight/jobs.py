@@ -445,11 +445,9 @@ def stream_orders_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _running(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
     out = run_dir(spark, name)
-    query = running.write_result_table(
-        build(_message_stream(running.few_keys_session(spark), tables_dir)), f"{out}/result", f"{out}/checkpoint", trigger=BACKFILL_TRIGGER
-    )
-    run_to_completion(query)
-    return running.read_result_table(spark, f"{out}/result")
+    totals = build(_message_stream(running.few_keys_session(spark), tables_dir))
+    run_to_completion(running.write_result_table(totals, f"{out}/result", f"{out}/checkpoint", trigger=BACKFILL_TRIGGER))
+    return running.read_result_table(spark, f"{out}/result", totals.schema)
 
 
 def streaming_sales_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -31,6 +32,11 @@ def run_to_completion(query: StreamingQuery, timeout_seconds: float | None = Non
 
 
 def newest_batch(spark: SparkSession, folder: str) -> int | None:
-    """The largest N whose ``batch=N`` folder holds rows. Spark moves finished files there, so a small
-    single-file table written last marks a batch as complete."""
-    return spark.read.parquet(folder).agg(F.max("batch")).first()[0]
+    """The largest N whose ``batch=N`` folder holds rows; None before the first. Spark moves finished
+    files there, so a small single-file table written last marks a batch as complete."""
+    try:
+        return spark.read.schema("batch long").parquet(folder).agg(F.max("batch")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordersight.schema import MESSAGE_SCHEMA
 from ordersight.streaming.common import with_trigger
-from ordersight.streaming.keyed_table import BUCKETS, merge_batch, read_table
+from ordersight.streaming.keyed_table import KeyedTable
 
 _ORDER = ("timestamp", "partition", "offset")
 KEPT_SCHEMA = T.StructType([MESSAGE_SCHEMA[c] for c in ("partition", "offset", "timestamp", "key", "value")])
@@ -40,13 +40,10 @@ def earliest_copies(messages: DataFrame) -> DataFrame:
 
 
 def dedupe_order_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                        query_name: str | None = None, buckets: int = BUCKETS) -> StreamingQuery:
+                        query_name: str | None = None) -> StreamingQuery:
     """Start merging each micro-batch's earliest copies into the table at ``path``."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, batch_id, path, earliest_copies, F.xxhash64(*_identity()), buckets)
-
-    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    table = KeyedTable(path, earliest_copies, KEPT_SCHEMA)
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(table.merge_batch)
     if query_name:
         writer = writer.queryName(query_name)
     return with_trigger(writer, trigger).start()
@@ -54,6 +51,6 @@ def dedupe_order_stream(messages: DataFrame, path: str, checkpoint: str, trigger
 
 def read_deduplicated(spark: SparkSession, path: str) -> DataFrame:
     """The deduplicated messages so far, with key and value decoded from UTF-8."""
-    return read_table(spark, path, KEPT_SCHEMA).select(
+    return KeyedTable(path, earliest_copies, KEPT_SCHEMA).read(spark).select(
         "partition", "offset", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
     )

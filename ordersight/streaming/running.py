@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ordersight.functions.money import line_amount, paid, round_money
@@ -89,6 +90,9 @@ def write_result_table(aggregate: DataFrame, path: str, checkpoint: str, trigger
     return with_trigger(writer, trigger).start()
 
 
-def read_result_table(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete result."""
-    return spark.read.parquet(f"{path}/results/batch={newest_batch(spark, f'{path}/complete')}")
+def read_result_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newest complete result, with the columns of the aggregate; empty before the first."""
+    newest = newest_batch(spark, f"{path}/complete")
+    if newest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/results/batch={newest}")

@@ -8,26 +8,30 @@ batches or on their arrival order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ordersight.operators.clean import accepted_orders, clean_messages
-from ordersight.operators.upsert import ORDER_KEY, VERSION_COLUMNS, as_order_lines, latest_per_key
+from ordersight.operators.upsert import VERSION_COLUMNS, as_order_lines, latest_per_key
 from ordersight.schema import MESSAGE_SCHEMA, ORDER_SCHEMA
 from ordersight.streaming.common import with_trigger
-from ordersight.streaming.keyed_table import BUCKETS, merge_batch, read_table
+from ordersight.streaming.keyed_table import KeyedTable
 
 MERGED_SCHEMA = T.StructType([*[MESSAGE_SCHEMA[c] for c in VERSION_COLUMNS], *ORDER_SCHEMA.fields])
 
 
+def sales_table(path: str) -> KeyedTable:
+    """The sales table at ``path``, keyed by payment transaction."""
+    return KeyedTable(path, latest_per_key, MERGED_SCHEMA)
+
+
 def merge_order_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                       query_name: str | None = None, buckets: int = BUCKETS) -> StreamingQuery:
+                       query_name: str | None = None) -> StreamingQuery:
     """Start merging each micro-batch's accepted lines into the keyed table at ``path``."""
+    table = sales_table(path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = accepted_orders(clean_messages(batch), keep=VERSION_COLUMNS)
-        merge_batch(rows, batch_id, path, latest_per_key, F.xxhash64(ORDER_KEY), buckets)
+        table.merge_batch(accepted_orders(clean_messages(batch), keep=VERSION_COLUMNS), batch_id)
 
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     if query_name:
@@ -37,4 +41,4 @@ def merge_order_stream(messages: DataFrame, path: str, checkpoint: str, trigger:
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """The keyed sales table as the 17 order-line columns."""
-    return as_order_lines(read_table(spark, path, MERGED_SCHEMA))
+    return as_order_lines(sales_table(path).read(spark))

@@ -100,7 +100,9 @@ def test_running_sales_by_country_restart_does_not_double_count(spark, tables_sm
     release(staged[1])
     release(staged[2])
     _run(running.write_result_table(running.sales_by_country_running(_stream(spark, folder)), out, ckpt, BACKFILL_TRIGGER))
-    got = Counter(tuple(r) for r in running.read_result_table(spark, out).collect())
+    schema = running.sales_by_country_running(_stream(spark, folder)).schema
+    got = Counter(tuple(r) for r in running.read_result_table(spark, out, schema).collect())
+    assert running.read_result_table(spark, f"{scratch_dir}/nothing-yet", schema).collect() == []
     accepted = clean.accepted_orders(clean.clean_messages(read_order_messages(spark, tables_small)))
     assert got == Counter(tuple(r) for r in sales_by_country(accepted).collect())
 
@@ -113,7 +115,7 @@ def test_message_counts_by_hour_count_every_message_once(spark, tables_small, fe
     _run(running.write_result_table(running.message_counts_by_hour_running(_stream(spark, folder)), out, ckpt, BACKFILL_TRIGGER))
     release(staged[2])
     _run(running.write_result_table(running.message_counts_by_hour_running(_stream(spark, folder)), out, ckpt, BACKFILL_TRIGGER))
-    got = running.read_result_table(spark, out)
+    got = running.read_result_table(spark, out, running.message_counts_by_hour_running(_stream(spark, folder)).schema)
     total = got.agg(F.sum("messages"), F.sum("value_bytes")).first()
     msgs = read_order_messages(spark, tables_small)
     want = msgs.agg(F.count(F.lit(1)), F.sum(F.coalesce(F.octet_length("value"), F.lit(0)))).first()
@@ -190,22 +192,58 @@ def test_landed_text_cleans_to_the_same_sales_and_report(spark, tables_small, fe
     assert top_countries_by_sales(from_landed).collect() == top_countries_by_sales(direct).collect()
 
 
-def test_merging_rewrites_only_touched_buckets_and_replays_change_nothing(spark, scratch_dir):
-    def batch(*rows):  # made-up versions of a few keys
-        return spark.createDataFrame(list(rows), "payment_txn_id string, timestamp int, partition int, offset int")
+VERSIONS = "payment_txn_id string, timestamp int, partition int, offset int"
 
-    def table():
-        return {tuple(r) for r in keyed_table.read_table(spark, scratch_dir, batch().schema).collect()}
 
-    def merge(rows, batch_id):
-        keyed_table.merge_batch(rows, batch_id, scratch_dir, latest_per_key, F.xxhash64("payment_txn_id"), buckets=8)
-
-    merge(batch(), 0)
-    assert table() == set()
-    merge(batch(*[(f"k{i}", 1, 0, i) for i in range(40)]), 1)
-    merge(batch(("k3", 2, 0, 50), ("k3", 0, 0, 51)), 2)
-    want = {(f"k{i}", 1, 0, i) for i in range(40) if i != 3} | {("k3", 2, 0, 50)}
-    assert table() == want
-    assert len([d for d in os.listdir(f"{scratch_dir}/rows/batch=2") if d.startswith("bucket=")]) == 1
-    merge(batch(("k3", 2, 0, 50), ("k3", 0, 0, 51)), 2)
-    assert table() == want
+@pytest.fixture()
+def versions(spark, scratch_dir):
+    """A table of made-up versions of keys, a function that merges rows into it, and one that reads it."""
+    def table_at(name):
+        return keyed_table.KeyedTable(os.path.join(scratch_dir, name), latest_per_key, spark.createDataFrame([], VERSIONS).schema)
+
+    return table_at, lambda rows: spark.createDataFrame(list(rows), VERSIONS), lambda t: Counter(tuple(r) for r in t.read(spark).collect())
+
+
+def test_keyed_table_starts_empty_and_replays_change_nothing(spark, versions):
+    table_at, rows, read = versions
+    table = table_at("table")
+    assert read(table) == Counter()
+    table.merge_batch(rows([]), 0)
+    assert read(table) == Counter()
+    table.merge_batch(rows((f"k{i}", 1, 0, i) for i in range(40)), 1)
+    want = Counter({(f"k{i}", 1, 0, i): 1 for i in range(40) if i != 3} | {("k3", 2, 0, 50): 1})
+    for again in (table, table_at("table")):  # the second one as after a restart
+        again.merge_batch(rows([("k3", 2, 0, 50), ("k3", 0, 0, 51)]), 2)
+        assert read(again) == want
+    assert [tuple(r) for r in table.rows_before(spark, 2, rows([("k3", 9, 9, 9), ("new", 9, 9, 9)]), "payment_txn_id").collect()] == [("k3", 1, 0, 3)]
+
+
+def folder_bytes(path):
+    return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(path) for f in files)
+
+
+def test_small_batches_write_little_and_leave_little(spark, versions):
+    table_at, rows, read = versions
+    table = table_at("large")
+    base = spark.range(400_000).selectExpr("concat('key-', id) AS payment_txn_id", "1 AS timestamp", "0 AS partition", "int(id) AS offset")
+    table.merge_batch(base, 0)
+    live = folder_bytes(table.path)
+    written = []
+    for n in range(1, 51):
+        before = folder_bytes(table.path)
+        table.merge_batch(base.where(f"offset % 400 = {n}").selectExpr("payment_txn_id", f"{n} + 1 AS timestamp", "partition", "offset"), n)
+        written.append(folder_bytes(table.path) - before)
+    assert written[0] < live / 20 and folder_bytes(table.path) < 3 * live
+    assert table.read(spark).agg(F.count("*"), F.count_if(F.col("timestamp") > 1), F.sum("timestamp")).first()[:] == (400_000, 50_000, 350_000 + 1000 * sum(range(2, 52)))
+
+
+def test_any_split_into_batches_gives_the_same_table(versions):
+    table_at, rows, read = versions
+    every = [(f"k{i % 17}", i * 7 % 13, i % 3, i) for i in range(120)]
+    found = []
+    for name, size in (("one", 120), ("five", 24), ("many", 9)):
+        table = table_at(name)
+        for n, at in enumerate(range(0, 120, size)):
+            table.merge_batch(rows(every[at : at + size]), n)
+        found.append(read(table))
+    assert found[0] == found[1] == found[2] and sum(found[0].values()) == 17
