@@ -20,7 +20,7 @@ from ordersight.sources import messages
 from ordersight.sources.csv_files import csv_overwrite_sink
 from ordersight.sources.messages import file_message_stream
 from ordersight.sources.tables import ORDER_MESSAGES, read_order_lines, read_order_messages, read_yearly_order_lines
-from ordersight.streaming import dedupe, landing, running, sales_stream, upsert_stream
+from ordersight.streaming import dedupe, landing, live_reports, running, sales_stream, upsert_stream
 from ordersight.streaming.common import BACKFILL_TRIGGER, run_to_completion
 
 STORED_SALES_SCHEMA = T.StructType([*ORDER_SCHEMA.fields, T.StructField("order_year", T.IntegerType(), True)])
@@ -443,6 +443,14 @@ def stream_orders_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_stream.read_sales(spark, f"{out}/cleaned")
 
 
+def live_sales_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the sales table and all reports current from the message stream; returns every report's rows as text."""
+    out = run_dir(spark, "live_sales_reports")
+    query = live_reports.live_sales_reports(_message_stream(spark, tables_dir), out, f"{out}/checkpoint", trigger=BACKFILL_TRIGGER)
+    run_to_completion(query)
+    return live_reports.read_live_reports(spark, out)
+
+
 def _running(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
     out = run_dir(spark, name)
     totals = build(_message_stream(running.few_keys_session(spark), tables_dir))

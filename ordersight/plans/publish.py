@@ -2,61 +2,59 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.operators.derive import derive_order_year
-from ordersight.plans.reports import REPORTS, derive_time_sales, sort_columns
+from ordersight.plans.reports import REPORTS, sort_columns
+from ordersight.plans.summaries import DATED_GROUPINGS, FROM_TOTALS, TOTALS_SCHEMA, YEARLY_GROUPINGS, groupings_for, sales_totals
 from ordersight.schema import ORDER_FIELD_NAMES
+from ordersight.session import run_dir
 from ordersight.sources.csv_files import single_file_export
 
 
+def export_reports(totals: DataFrame, names: list[str], root: str, concurrent_jobs: int = 4) -> list[str]:
+    """Build reports from stored totals and export each to ``root/<name>``; returns the folders.
+
+    Up to ``concurrent_jobs`` exports are submitted at once from driver threads;
+    Spark schedules their tasks side by side, so small reports do not wait on each other.
+    """
+
+    def export(name: str) -> str:
+        report, folder = REPORTS[name], f"{root.rstrip('/')}/{name}"
+        single_file_export(FROM_TOTALS[name](totals), folder, sort_columns(report.sort), report.export_columns)
+        return folder
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        return list(pool.map(export, names))
+
+
 def publish_sales_reports(
     sales: DataFrame,
     yearly: DataFrame,
     root: str,
     names: list[str] | None = None,
     concurrent_jobs: int = 4,
-    persist_inputs: bool = False,
 ) -> list[str]:
     """Run the chosen reports (all by default) and export each to ``root/<name>``
     as one headerless CSV file in the report's order and column order.
 
-    Each report reads only the columns it needs from the inputs, so a Parquet
-    sales table is scanned column-pruned per report rather than cached whole.
-    Up to ``concurrent_jobs`` exports are submitted at once from driver threads;
-    Spark schedules their tasks side by side, so small reports do not wait on
-    each other. ``persist_inputs`` caches both inputs (memory, spilling to
-    disk) for the duration of the run, for inputs that are costly to re-read
-    such as CSV files. Returns the folders written.
+    Both inputs are read once, for the totals that the chosen reports share. The totals
+    are stored under the session's checkpoint folder, and the reports are built from them.
+    Returns the folders written.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     chosen = names or list(REPORTS)
     unknown = [n for n in chosen if n not in REPORTS]
     if unknown:
         raise KeyError(f"unknown reports: {unknown}")
-    if persist_inputs:
-        from pyspark import StorageLevel
-
-        sales = sales.persist(StorageLevel.MEMORY_AND_DISK)
-        yearly = yearly.persist(StorageLevel.MEMORY_AND_DISK)
-    inputs = {"sales": sales, "yearly": yearly, "time_sales": derive_time_sales(sales)}
-
-    def export(name: str) -> str:
-        report = REPORTS[name]
-        result = report.build(inputs[report.source])
-        folder = f"{root.rstrip('/')}/{name}"
-        single_file_export(result, folder, sort_columns(report.sort), report.export_columns)
-        return folder
-
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
-            return list(pool.map(export, chosen))
-    finally:
-        if persist_inputs:
-            sales.unpersist()
-            yearly.unpersist()
+    groupings = groupings_for(chosen)
+    path = run_dir(sales.sparkSession, "report-totals")
+    for lines, possible in ((sales, DATED_GROUPINGS), (yearly, YEARLY_GROUPINGS)):
+        if used := [g for g in possible if g in groupings]:
+            sales_totals(lines, used).write.mode("append").parquet(path)
+    return export_reports(sales.sparkSession.read.schema(TOTALS_SCHEMA).parquet(path), chosen, root, concurrent_jobs)
 
 
 def store_sales_partitioned(

@@ -70,17 +70,11 @@ def product_totals(sales: DataFrame) -> DataFrame:
     return sales.where(paid()).groupBy("country", "product_name").agg(units().alias("qty"))
 
 
-def top_product_by_country(sales: DataFrame) -> DataFrame:
-    """Each country's best-selling product names by paid units, keeping ties.
-
-    Ranking the per-(country, product) totals and keeping the first rank lets Spark drop
-    everything else before the shuffle, so a country with very many products stays cheap.
-    NULL totals never qualify.
-    """
+def best_products_by_country(totals: DataFrame) -> DataFrame:
+    """The products with each country's largest total, from (country, product_name, qty)."""
     best = F.rank().over(Window.partitionBy("country").orderBy(F.desc("qty")))
     return (
-        product_totals(sales)
-        .where(F.col("qty").isNotNull())
+        totals.where(F.col("qty").isNotNull())
         .withColumn("place", best)
         .where(F.col("place") == 1)
         .select("country", "product_name", "qty")
@@ -88,11 +82,18 @@ def top_product_by_country(sales: DataFrame) -> DataFrame:
     )
 
 
-def top_product_by_country_literal(sales: DataFrame) -> DataFrame:
-    """The best-product report exactly as first written: each country's largest
-    total is matched against product totals of *any* country, so a product can
-    be credited to a country where it was not the best seller."""
-    totals = product_totals(sales)
+def top_product_by_country(sales: DataFrame) -> DataFrame:
+    """Each country's best-selling product names by paid units, keeping ties.
+
+    Ranking the per-(country, product) totals and keeping the first rank lets Spark drop
+    everything else before the shuffle, so a country with very many products stays cheap.
+    NULL totals never qualify.
+    """
+    return best_products_by_country(product_totals(sales))
+
+
+def best_products_of_any_country(totals: DataFrame) -> DataFrame:
+    """Each country's largest total with every product that reaches it in any country."""
     maxima = (
         totals.groupBy("country").agg(F.max("qty").alias("best")).where(F.col("best").isNotNull())
     )
@@ -104,6 +105,13 @@ def top_product_by_country_literal(sales: DataFrame) -> DataFrame:
     )
 
 
+def top_product_by_country_literal(sales: DataFrame) -> DataFrame:
+    """The best-product report exactly as first written: each country's largest
+    total is matched against product totals of *any* country, so a product can
+    be credited to a country where it was not the best seller."""
+    return best_products_of_any_country(product_totals(sales))
+
+
 def units_by_time(sales: DataFrame) -> DataFrame:
     """Paid units per raw order-time text (no order)."""
     return sales.where(paid()).groupBy("order_time").agg(units().alias("qty"))
@@ -119,6 +127,17 @@ def category_units_by_year(yearly: DataFrame) -> DataFrame:
     return yearly.where(paid()).groupBy("product_category", "order_year").agg(units().alias("qty"))
 
 
+def best_products_of_years(totals: DataFrame, years=DEFAULT_YEARS, k: int = 5) -> DataFrame:
+    """At most k products of each listed year by their totals, from (order_year, product_name, qty)."""
+    ranked = Window.partitionBy("order_year").orderBy(_desc("qty"), *_asc("product_name"))
+    return (
+        totals.where(F.col("order_year").isin(list(years)))
+        .withColumn("rank", F.row_number().over(ranked))
+        .where(F.col("rank") <= k)
+        .select("order_year", "product_name", "qty")
+    )
+
+
 def top_products_by_year(yearly: DataFrame, years=DEFAULT_YEARS, k: int = 5) -> DataFrame:
     """At most k product names per listed year by paid units.
 
@@ -126,15 +145,8 @@ def top_products_by_year(yearly: DataFrame, years=DEFAULT_YEARS, k: int = 5) ->
     the rank filter plans as a ``WindowGroupLimit``, which keeps only k rows per
     year in each partition before the window's shuffle.
     """
-    ranked = Window.partitionBy("order_year").orderBy(_desc("qty"), *_asc("product_name"))
-    return (
-        yearly.where(paid() & F.col("order_year").isin(list(years)))
-        .groupBy("order_year", "product_name")
-        .agg(units().alias("qty"))
-        .withColumn("rank", F.row_number().over(ranked))
-        .where(F.col("rank") <= k)
-        .select("order_year", "product_name", "qty")
-    )
+    totals = yearly.where(paid()).groupBy("order_year", "product_name").agg(units().alias("qty"))
+    return best_products_of_years(totals, years, k)
 
 
 def busiest_hours(yearly: DataFrame) -> DataFrame:
