@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ordersight.llm.components import connected_components
 from ordersight.llm.shingles import Shingler, band_keys, circulant_minhash
 from ordersight.llm.tables import read_corpus, stored
+from ordersight.llm.workers import gives_memory_back
 
 BAND_ROWS = 6
 MISSED = 1e-6
@@ -39,6 +40,7 @@ def bands_for(percent: int) -> int:
 def shingle_features(docs: DataFrame, words: int, bands: int) -> DataFrame:
     """(id, n_shingles, set_id, bands) of (id, text); without words, set_id and bands are NULL."""
 
+    @gives_memory_back
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
         for batch in batches:

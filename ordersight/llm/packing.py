@@ -13,6 +13,7 @@ gives the same sequences.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import unicodedata
@@ -26,10 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ordersight.llm.tables import read_corpus
+from ordersight.llm.workers import gives_memory_back
 
 POOL = 256
 ROWS_OUT = 1000
-KNOWN_WORDS = 500_000
+IDS_OUT = 1_000_000
+KNOWN_WORDS = 150_000
 SEQUENCES_PER_PARTITION = 1 << 32
 
 
@@ -44,9 +47,9 @@ class WordTokenizer:
     def __init__(self, definition: str):
         import regex
         import tiktoken
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import pre_tokenizers
 
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.definition = definition
         parts = json.loads(definition)
         marker = parts["model"]["end_of_word_suffix"]
         self.special = [t["content"].encode() for t in parts["added_tokens"]] + [b"\0"]
@@ -65,6 +68,13 @@ class WordTokenizer:
         self.pieces = regex.compile(pattern + r"|\n")
         self.known: dict[bytes, bytes] = {}
 
+    @functools.cached_property
+    def tokenizer(self):
+        """The tokenizer itself, which only few words need."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.definition)
+
     def _learn(self, words: list[bytes]) -> None:
         """Remember the ids of new words, as little-endian 32-bit numbers."""
         lines = b"\n".join(words)
@@ -186,9 +196,10 @@ def pack_documents(
     fields = [
         T.StructField(id_col, docs.schema[id_col].dataType),
         *[T.StructField(c, T.LongType()) for c in ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")],
-        *([T.StructField("ids", T.ArrayType(T.LongType()))] if with_ids else []),
+        *([T.StructField("ids", T.ArrayType(T.IntegerType()))] if with_ids else []),
     ]
 
+    @gives_memory_back
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer, end = WordTokenizer(definition.value), np.array([end_id], dtype="<u4")
@@ -211,7 +222,8 @@ def pack_documents(
             columns = list(zip(*made, strict=True))
             arrays = [pa.array(columns[0], kind), *[pa.array(c, pa.int64()) for c in columns[1:7]]]
             if with_ids:
-                arrays.append(pa.array([p.astype(np.int64) for p in columns[7]], pa.list_(pa.int64())))
+                ends = np.concatenate(([0], np.cumsum(columns[2]))).astype(np.int32)
+                arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(columns[7]).view(np.int32))))
             made.clear()
             return pa.RecordBatch.from_arrays(arrays, [f.name for f in fields])
 
@@ -224,7 +236,7 @@ def pack_documents(
                 number += 1
                 while len(packer.keys) >= POOL:
                     place(packer.fill())
-                if len(made) >= ROWS_OUT:
+                if len(made) >= ROWS_OUT or with_ids and sum(m[2] for m in made) >= IDS_OUT:
                     yield rows()
         while packer.keys:
             place(packer.fill())

@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 
 from ordersight.llm.shingles import mixed
 from ordersight.llm.tables import read_corpus, stored
+from ordersight.llm.workers import gives_memory_back
 
 ORDER = 4
 START = "\n" * (ORDER - 1)
-SHARD_GRAMS = 4_000_000
-CHUNK_UNITS = 500_000
+SHARD_GRAMS = 1_000_000
+CHUNK_UNITS = 200_000
+STARTS = tuple(1 << k for k in range(7))
 
 
 def _keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -60,6 +62,7 @@ def _chunks(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
 def gram_counts(texts: DataFrame) -> DataFrame:
     """(gram, c): how often each gram of four units occurs in the ``text`` column."""
 
+    @gives_memory_back
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [np.unique(_keys(texts)[0], return_counts=True) for _, texts in _chunks(batch.column(0).to_pylist())]
@@ -119,7 +122,7 @@ class TermTable:
     """Terms of one order's grams by open addressing; unknown grams add nothing."""
 
     def __init__(self, grams: np.ndarray, seen: np.ndarray, context: np.ndarray):
-        self.mask = np.uint64((1 << max(4, int(4 * len(grams)).bit_length())) - 1)
+        self.mask = np.uint64((1 << max(4, int(2 * len(grams)).bit_length())) - 1)
         size = int(self.mask) + 1
         self.keys, self.full = np.zeros(size, dtype=np.uint64), np.zeros(size, dtype=bool)
         self.terms = np.zeros((size, 2), dtype=np.float32)
@@ -148,15 +151,16 @@ class TermTable:
 
 
 def _joined_shard(docs: DataFrame, shard: pd.DataFrame) -> DataFrame:
-    """(id, lang, text_key, units, log_p) with the terms of one shard of the model."""
+    """(id, lang, text_key, units, log_p, starts) with the terms of one shard of the model."""
     sent = docs.sparkSession.sparkContext.broadcast({
         int(n): (g["gram"].to_numpy().view(np.uint64), g["seen"].to_numpy(), g["context"].to_numpy()) for n, g in shard.groupby("n")
     })
 
+    @gives_memory_back
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = {n: TermTable(*columns) for n, columns in sent.value.items()}
         for batch in batches:
-            sums, units = np.zeros(len(batch)), np.zeros(len(batch), dtype=np.int64)
+            sums, units, starts = np.zeros(len(batch)), np.zeros(len(batch), dtype=np.int64), np.zeros((len(batch), len(STARTS)))
             for first, texts in _chunks(batch.column(3).to_pylist()):
                 keys, lengths = _keys(texts)
                 terms = np.zeros(len(keys))
@@ -171,14 +175,20 @@ def _joined_shard(docs: DataFrame, shard: pd.DataFrame) -> DataFrame:
                 running = np.concatenate(([0.0], np.cumsum(terms)))
                 sums[first : first + len(texts)] = running[ends] - running[ends - lengths]
                 units[first : first + len(texts)] = lengths
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(units), pa.array(sums)], ["id", "lang", "text_key", "units", "log_p"])
+                begun = ends - lengths
+                starts[first : first + len(texts)] = running[begun[:, None] + np.minimum(lengths[:, None], STARTS)] - running[begun, None]
+            lists = pa.ListArray.from_arrays(pa.array(range(0, starts.size + 1, len(STARTS)), pa.int32()), pa.array(starts.ravel()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(units), pa.array(sums), lists], ["id", "lang", "text_key", "units", "log_p", "starts"])
 
-    schema = f"id {docs.schema['id'].dataType.simpleString()}, lang string, text_key bigint, units bigint, log_p double"
+    schema = f"id {docs.schema['id'].dataType.simpleString()}, lang string, text_key bigint, units bigint, log_p double, starts array<double>"
     return docs.select("id", "lang", F.xxhash64("text").alias("text_key"), "text").mapInArrow(score, schema)
 
 
 def text_log_probabilities(docs: DataFrame, terms: DataFrame, shard_grams: int = SHARD_GRAMS) -> DataFrame:
-    """(id, lang, text_key, units, log_p) of every row of (id, lang, text), joined shard by shard."""
+    """(id, lang, text_key, units, log_p, starts) of every row of (id, lang, text), joined shard by shard.
+
+    ``starts`` has the log-probabilities of the text's first units, as many as ``STARTS`` says, or all.
+    """
     terms = stored(terms, "model-terms")
     shards = max(1, math.ceil(terms.count() / shard_grams))
     scored = None
@@ -188,39 +198,45 @@ def text_log_probabilities(docs: DataFrame, terms: DataFrame, shard_grams: int =
         if scored is None:
             scored = part
             continue
-        more = part.groupBy(F.col("id").alias("i"), F.col("text_key").alias("t")).agg(F.avg("log_p").alias("more"))
+        more = part.groupBy(F.col("id").alias("i"), F.col("text_key").alias("t")).agg(F.avg("log_p").alias("more"), F.first("starts").alias("more_starts"))
         scored = scored.join(more, F.col("id").eqNullSafe(F.col("i")) & (F.col("text_key") == F.col("t"))).select(
-            "id", "lang", "text_key", "units", (F.col("log_p") + F.col("more")).alias("log_p")
+            "id", "lang", "text_key", "units", (F.col("log_p") + F.col("more")).alias("log_p"),
+            F.zip_with("starts", "more_starts", lambda a, b: a + b).alias("starts"),
         )
     return scored
 
 
 def judge_perplexity(
-    docs: DataFrame, labels: DataFrame, quantile: float = 0.999, margin: float = 1.1, min_units: int = 100,
+    docs: DataFrame, labels: DataFrame, quantile: float = 0.999, margin: float = 1.1,
     id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", shard_grams: int = SHARD_GRAMS,
 ) -> DataFrame:
-    """One row per document with ``units``, ``perplexity``, its language's ``limit`` and ``kept``.
+    """One row per document with ``units``, ``perplexity``, its ``limit`` and ``kept``.
 
     Documents labelled ``quality`` 1 are the trusted text. A language's limit is ``margin`` times the
     ``quantile`` of its trusted documents' perplexities; languages without any use that of all trusted
-    documents. Documents over the limit are rejected, unless they have under ``min_units`` units, which
-    say too little. Empty and NULL texts have no perplexity and are rejected. Without trusted text
-    everything else is kept. Each input row gives one output row; other columns are ignored.
+    documents. Perplexity varies more in short texts, so those of under 128 units have limits of their own,
+    learned in the same way from the beginnings of trusted documents: a text of 50 units is held against their
+    first 32. Documents over the limit are rejected. Empty and NULL texts have no perplexity and are rejected. Without
+    trusted text everything else is kept. Each input row gives one output row, also if it repeats another one or
+    is very long, and an empty table gives none; other columns are ignored.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    trusted = labels.where("quality = 1").select(F.col("doc_id").alias("id")).distinct()
+    # Stored, so that Spark knows how few ids there are and need not shuffle the texts to find them.
+    trusted = stored(labels.where("quality = 1").select(F.col("doc_id").alias("id")).distinct(), "trusted-ids")
     terms = kneser_ney_terms(gram_counts(docs.join(trusted, "id", "left_semi")))
-    perplexity = F.when(F.col("units") > 0, F.exp(-F.col("log_p") / F.col("units")))
-    scored = stored(text_log_probabilities(docs, terms, shard_grams).withColumn("perplexity", perplexity), "perplexities")
-    judged = scored.where(F.col("units") >= min_units).join(trusted, "id", "left_semi")
-    limit = F.percentile_approx("perplexity", quantile, 10_000) * margin
-    limits = stored(judged.groupBy(F.col("lang").alias("of")).agg(limit.alias("own")), "perplexity-limits")
-    general = judged.agg(limit).first()[0]
-    limit = F.coalesce("own", F.lit(general).cast("double"))
-    too_odd = (F.col("units") >= min_units) & (F.col("perplexity") > limit)
-    return scored.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").select(
+    whole = F.when(F.col("units") > 0, F.exp(-F.col("log_p") / F.col("units")))
+    scored = stored(text_log_probabilities(docs, terms, shard_grams).withColumn("perplexity", whole), "perplexities")
+
+    judged = scored.where("units > 0").join(trusted, "id", "left_semi")
+    beginnings = [F.when(F.col("units") >= n, F.exp(-F.get("starts", F.lit(k)) / n)) for k, n in enumerate(STARTS)]
+    limits = [F.percentile_approx(p, quantile, 10_000) * margin for p in (*beginnings, F.when(F.col("units") >= 2 * STARTS[-1], F.col("perplexity")))]
+    own = stored(judged.groupBy(F.col("lang").alias("of")).agg(F.array(*limits).alias("own")), "perplexity-limits")
+    general = F.array(*[F.lit(x).cast("double") for x in judged.agg(*limits).first()])
+    size = F.least(F.floor(F.log2(F.greatest("units", F.lit(1)))), F.lit(len(STARTS))).cast("int")
+    limit = F.coalesce(F.get("own", size), F.get(general, size))
+    return scored.join(own, F.col("lang").eqNullSafe(F.col("of")), "left").select(
         F.col("id").alias(id_col), "units", "perplexity", limit.alias("limit"),
-        ((F.col("units") > 0) & ~F.coalesce(too_odd, F.lit(False))).alias("kept"),
+        ((F.col("units") > 0) & ~F.coalesce(F.col("perplexity") > limit, F.lit(False))).alias("kept"),
     )
 
 

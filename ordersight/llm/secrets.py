@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.llm.tables import read_corpus
+from ordersight.llm.workers import gives_memory_back
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -132,6 +133,7 @@ def find_secrets(docs: DataFrame, ranks_file: str, max_chars_per_token: float =
     ranks = _shared_ranks(docs, ranks_file)
 
     @F.pandas_udf("array<struct<start:bigint,end:bigint,kind:string>>")
+    @gives_memory_back
     def spans(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = ranks_encoding(ranks.value)
         for texts in batches:
@@ -153,6 +155,7 @@ def redact_secrets(
     ranks = _shared_ranks(docs, ranks_file)
 
     @F.pandas_udf("string")
+    @gives_memory_back
     def masked(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = ranks_encoding(ranks.value)
 
@@ -182,6 +185,7 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranks = _shared_ranks(docs := read_corpus(spark, tables_dir), default_ranks_file())
 
     @F.pandas_udf("n_assign bigint, n_access bigint, n_hex bigint, n_random bigint, base_sha256 string, spans string")
+    @gives_memory_back
     def summary(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoding = ranks_encoding(ranks.value)
         for texts in batches:
