@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.llm.shingles import mixed
-from ordersight.llm.tables import read_corpus, stored
+from ordersight.llm.tables import read_corpus, rows_with_ids, stored
 from ordersight.llm.workers import gives_memory_back
 
 ORDER = 4
@@ -221,9 +221,8 @@ def judge_perplexity(
     is very long, and an empty table gives none; other columns are ignored.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    # Stored, so that Spark knows how few ids there are and need not shuffle the texts to find them.
     trusted = stored(labels.where("quality = 1").select(F.col("doc_id").alias("id")).distinct(), "trusted-ids")
-    terms = kneser_ney_terms(gram_counts(docs.join(trusted, "id", "left_semi")))
+    terms = kneser_ney_terms(gram_counts(rows_with_ids(docs, trusted)))
     whole = F.when(F.col("units") > 0, F.exp(-F.col("log_p") / F.col("units")))
     scored = stored(text_log_probabilities(docs, terms, shard_grams).withColumn("perplexity", whole), "perplexities")
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordersight.session import run_dir, table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
+BITMAP_BITS = 32_768
+BITMAPS = 1_024
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -24,3 +27,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def read_corpus(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
     """A corpus table by name."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is in ``ids``, without shuffling the others.
+
+    A bitmap of hashed ids, of 4 MB at most, goes to all tasks and drops nearly all other rows. The ids
+    themselves, which may be many, are joined to what is left; the plan is the same at every size.
+    """
+
+    def place(table: DataFrame) -> DataFrame:
+        hashed = F.pmod(F.xxhash64("id"), F.lit(BITMAPS * BITMAP_BITS))
+        return table.withColumns({"_map": F.floor(hashed / BITMAP_BITS), "_bit": hashed % BITMAP_BITS})
+
+    maps = place(ids).groupBy("_map").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = place(rows).join(F.broadcast(maps), "_map").where(F.getbit(byte, F.col("_bit") % 8) == 1).select(rows.columns)
+    return likely.join(ids.select("id").hint("merge"), "id", "left_semi")
