@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ordersight.llm.components import connected_components
 from ordersight.llm.shingles import Shingler, band_keys, circulant_minhash
-from ordersight.llm.tables import read_corpus, stored
+from ordersight.llm.tables import read_corpus, rows_with_ids, stored
 from ordersight.llm.workers import gives_memory_back
 
 BAND_ROWS = 6
@@ -106,7 +106,8 @@ def _confirmed_links(docs: DataFrame, groups: DataFrame, words: int, percent: in
         links = list(link_sets(group["id"].to_numpy()[filled], [sets[i] for i in filled], percent)) if filled else []
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    texts = docs.join(groups, "id")
+    groups = stored(groups, "near-groups")
+    texts = rows_with_ids(docs, groups.select("id").distinct()).join(groups, "id")
     return stored(texts.groupBy("kind", "name", "part", "block").applyInPandas(confirm, "a bigint, b bigint"), "near-links")
 
 
