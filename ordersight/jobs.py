@@ -9,11 +9,13 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ordersight.operators import baskets, clean, derive, parse, sequence
-from ordersight.plans import customers, feed, history, models, payments, publish, rankings, reports, sketches, trends, views
+from ordersight.plans import affinity, customers, feed, history, models, payments, publish, rankings, reports, sharing, sketches, trends, views
 from ordersight.schema import ORDER_SCHEMA
 from ordersight.session import run_dir
 from ordersight.sources import messages
@@ -338,6 +340,26 @@ def category_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.category_demand_forecast(_sales(spark, tables_dir))
 
 
+def repeat_purchase_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each earlier customer's chance of buying in 2021, from a model of who bought again in 2020."""
+    return models.repeat_purchase_model(_sales(spark, tables_dir))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five products for each customer that often share orders with what the customer bought."""
+    return affinity.product_recommendations(_sales(spark, tables_dir))
+
+
+def product_substitutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products of a category whose monthly units mostly move in opposite directions."""
+    return affinity.product_substitutes(_sales(spark, tables_dir))
+
+
+def shareable_sales_extract(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """The order lines without personal data. Without a ``secret``, tokens are those of a new random one."""
+    return sharing.shareable_sales_extract(_sales(spark, tables_dir), secret or secrets.token_hex(32))
+
+
 def limit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Any fifteen order lines, unordered."""
     return _sales(spark, tables_dir).limit(15)

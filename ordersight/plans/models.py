@@ -124,3 +124,52 @@ def category_demand_forecast(sales: DataFrame, recent_months: int = 3, as_of: st
             F.col("history_months").cast("bigint").alias("history_months"),
         )
     )
+
+
+BUYER_FEATURES = ("orders", "recent_orders", "active_months", "lines", "failures", "revenue", "days_since", "days_known")
+
+
+def buyer_features(sales: DataFrame, as_of: str) -> DataFrame:
+    """What is known about each customer with a paid line on the day before ``as_of``; later lines are never read."""
+    day = F.to_date(F.lit(as_of))
+    known = sales.where(F.col("customer_id").isNotNull() & (F.col("order_date") < day))
+    amount = (F.col("qty") * F.col("price")).cast("double")
+
+    def when_paid(value: Column) -> Column:
+        return F.when(paid(), value)
+
+    counted = known.groupBy("customer_id").agg(
+        F.count_distinct(when_paid(F.col("order_id"))).alias("orders"),
+        F.count_distinct(when_paid(F.when(F.col("order_date") >= F.add_months(day, -12), F.col("order_id")))).alias("recent_orders"),
+        F.count_distinct(when_paid(F.trunc("order_date", "month"))).alias("active_months"),
+        F.count_if(paid()).alias("lines"), F.count_if(failed()).alias("failures"), F.coalesce(F.sum(when_paid(amount)), F.lit(0.0)).alias("revenue"),
+        F.datediff(day, F.max(when_paid(F.col("order_date")))).alias("days_since"), F.datediff(day, F.min(when_paid(F.col("order_date")))).alias("days_known"),
+    )
+    return counted.where("lines > 0").select("customer_id", *[F.log1p(F.greatest(F.col(c), F.lit(0)).cast("double")).alias(c) for c in BUYER_FEATURES])
+
+
+def repeat_purchase_model(sales: DataFrame, year: int = 2021) -> DataFrame:
+    """Each earlier customer's chance of a paid order in ``year``, learned from who bought again the year before.
+
+    The model is fitted to customers as they were known a year earlier, with that year's outcome as the label, and then
+    scores them as they are known now. Without both outcomes to learn from, everyone gets last year's rate.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    start, before = f"{year}-01-01", f"{year - 1}-01-01"
+    again = sales.where(paid() & (F.col("order_date") >= F.to_date(F.lit(before))) & (F.col("order_date") < F.to_date(F.lit(start))))
+    again = again.select("customer_id").distinct().withColumn("label", F.lit(1.0))
+    past = buyer_features(sales, before).join(again, "customer_id", "left").fillna(0.0, ["label"])
+    scored = buyer_features(sales, start)
+    rate = past.agg(F.avg("label")).first()[0]
+    if rate in (None, 0.0, 1.0):
+        return scored.select("customer_id", F.lit(rate or 0.0).alias("repeat_probability"))
+    stages = [
+        VectorAssembler(inputCols=list(BUYER_FEATURES), outputCol="known"), StandardScaler(inputCol="known", outputCol="features", withMean=True),
+        LogisticRegression(regParam=0.001, maxIter=50),
+    ]
+    model = Pipeline(stages=stages).fit(past)
+    return model.transform(scored).select("customer_id", vector_to_array("probability")[1].alias("repeat_probability"))
