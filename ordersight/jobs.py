@@ -355,9 +355,12 @@ def product_substitutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return affinity.product_substitutes(_sales(spark, tables_dir))
 
 
-def shareable_sales_extract(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
-    """The order lines without personal data. Without a ``secret``, tokens are those of a new random one."""
-    return sharing.shareable_sales_extract(_sales(spark, tables_dir), secret or secrets.token_hex(32))
+def shareable_sales_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order lines without personal data, with tokens of a new random secret.
+
+    Extracts whose tokens must match over time need one kept secret: see ``plans.sharing``.
+    """
+    return sharing.shareable_sales_extract(_sales(spark, tables_dir), secrets.token_hex(32))
 
 
 def limit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
