@@ -135,18 +135,20 @@ def near_duplicate_components(
     )
 
     placed = classes.select("id", (F.col("n") + DOCUMENT_WEIGHT).alias("weight"), F.explode("bands").alias("bucket"))
+    shared = stored(placed.groupBy("bucket").count().where("count > 1").select(F.col("bucket").alias("id")), "shared-buckets")
+    sharing = rows_with_ids(placed.select(F.col("bucket").alias("id"), F.col("id").alias("member"), "weight"), shared)
+    sharing = stored(sharing.select(F.col("member").alias("id"), "weight", F.col("id").alias("bucket")), "near-sharing")
     buckets = (
-        placed.groupBy("bucket")
+        sharing.groupBy("bucket")
         .agg(
             F.min("id").alias("lead"), F.count(F.lit(1)).alias("members"), F.sum("weight").alias("total"),
             F.bit_xor(F.xxhash64("id")).alias("same_a"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("same_b"),
         )
-        .where("members > 1")
         .groupBy("lead", "members", "total", "same_a", "same_b")
         .agg(F.min("bucket").alias("bucket"))
         .select("bucket", "lead", "total")
     )
-    members = stored(placed.join(stored(buckets, "near-buckets"), "bucket"), "near-members")
+    members = stored(sharing.join(stored(buckets, "near-buckets"), "bucket"), "near-members")
     families = connected_components(members.select(F.col("lead").alias("a"), F.col("id").alias("b")))
     weighed = members.select("id", "weight").distinct().join(families, "id")
     totals = weighed.groupBy("component").agg(F.sum("weight").alias("family_weight"))
