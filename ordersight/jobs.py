@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ordersight.operators import baskets, clean, derive, parse, sequence
-from ordersight.plans import affinity, customers, feed, history, models, payments, publish, rankings, reports, sharing, sketches, trends, views
+from ordersight.plans import (
+    affinity, audience, customers, feed, history, journeys, models, payments, publish, rankings, reports, sharing, sketches, trends, views,
+)
 from ordersight.schema import ORDER_SCHEMA
 from ordersight.session import run_dir
 from ordersight.sources import messages
 from ordersight.sources.csv_files import csv_overwrite_sink
 from ordersight.sources.messages import file_message_stream
 from ordersight.sources.tables import ORDER_MESSAGES, read_order_lines, read_order_messages, read_yearly_order_lines
-from ordersight.streaming import dedupe, landing, live_reports, running, sales_stream, upsert_stream
+from ordersight.streaming import dedupe, landing, live_reports, recoveries, running, sales_stream, upsert_stream
 from ordersight.streaming.common import BACKFILL_TRIGGER, run_to_completion
 
 STORED_SALES_SCHEMA = T.StructType([*ORDER_SCHEMA.fields, T.StructField("order_year", T.IntegerType(), True)])
@@ -363,6 +365,18 @@ def shareable_sales_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharing.shareable_sales_extract(_sales(spark, tables_dir), secrets.token_hex(32))
 
 
+def audience_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct, yearly and returning customers per month, from daily sketches stored once."""
+    out = run_dir(spark, "audience")
+    audience.daily_customer_sketches(_sales(spark, tables_dir)).write.parquet(out)
+    return audience.audience_by_month(spark.read.parquet(out))
+
+
+def category_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories that customers buy one after another, and how often the last one follows."""
+    return journeys.category_sequences(_sales(spark, tables_dir))
+
+
 def limit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Any fifteen order lines, unordered."""
     return _sales(spark, tables_dir).limit(15)
@@ -476,6 +490,14 @@ def live_sales_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live_reports.read_live_reports(spark, out)
 
 
+def recovered_payments_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed payments on the order feed whose buyer paid within a day."""
+    out = run_dir(spark, "recovered_payments_live")
+    stream = _message_stream(spark, tables_dir)
+    run_to_completion(recoveries.watch_recoveries(stream, f"{out}/table", f"{out}/checkpoint", BACKFILL_TRIGGER))
+    return recoveries.read_recoveries(spark, f"{out}/table")
+
+
 def _running(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
     out = run_dir(spark, name)
     totals = build(_message_stream(running.few_keys_session(spark), tables_dir))

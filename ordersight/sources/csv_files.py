@@ -4,13 +4,14 @@ Files use a comma separator and double quotes around fields that need them,
 with a doubled quote for a quote inside (RFC 4180), so charting tools read
 them unchanged. Writing keeps leading and trailing spaces (Spark's CSV writer
 would trim them by default) and NULL is an empty unquoted field. Fields may
-hold line breaks, so a file is read by one task; written files are kept to a
-million lines each.
+hold line breaks, so a file is read by one task, unless the caller says that
+none do: large files are then split over many tasks. Written files are kept to
+a million lines each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.functions.text import lenient_int, lenient_long, lenient_price
@@ -40,14 +41,19 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def csv_scan_inferred(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+def _reader(spark: SparkSession, line_breaks: bool) -> DataFrameReader:
+    return spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(line_breaks).lower())
+
+
+def csv_scan_inferred(spark: SparkSession, path: str, header: bool = True, line_breaks: bool = True) -> DataFrame:
     """Read CSV with a header, inferring every column's type from the data.
 
     Inference scans the input once more and reads bare clock times as
     timestamps and prices as doubles; prefer ``csv_scan_typed`` for order files.
+    ``line_breaks=False`` promises fields without line breaks, so that files can be split.
     """
     return (
-        spark.read.options(**CSV_READ_OPTIONS)
+        _reader(spark, line_breaks)
         .option("header", str(header).lower())
         .option("inferSchema", "true")
         .csv(path)
@@ -66,16 +72,17 @@ def _cast_text(text: Column, kind: str) -> Column:
     return text
 
 
-def csv_scan_typed(spark: SparkSession, path: str, schema=ORDER_SCHEMA) -> DataFrame:
+def csv_scan_typed(spark: SparkSession, path: str, schema=ORDER_SCHEMA, line_breaks: bool = True) -> DataFrame:
     """Read order-line CSV with a header into the declared schema.
 
     Header names are matched to the schema case-insensitively (the original
     export headers such as ``Ecomerence_website_name`` are understood too), so
     column order in the file does not matter. Values are read as text and cast
     leniently: unparseable numbers or dates become NULL instead of failing.
-    A missing column is NULL.
+    A missing column is NULL. ``line_breaks=False`` promises fields without line
+    breaks, so that files can be split.
     """
-    raw = spark.read.options(**CSV_READ_OPTIONS).option("header", "true").csv(path)
+    raw = _reader(spark, line_breaks).option("header", "true").csv(path)
     by_name: dict[str, str] = {}
     for c in raw.columns:
         by_name.setdefault(c.strip().lower(), c)
@@ -93,9 +100,9 @@ def csv_scan_typed(spark: SparkSession, path: str, schema=ORDER_SCHEMA) -> DataF
     return raw.select(*out)
 
 
-def read_headerless(spark: SparkSession, path: str, schema=ORDER_SCHEMA) -> DataFrame:
+def read_headerless(spark: SparkSession, path: str, schema=ORDER_SCHEMA, line_breaks: bool = True) -> DataFrame:
     """Read a headerless CSV folder written by ``csv_overwrite_sink`` with a schema."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("header", "false").csv(path)
+    return _reader(spark, line_breaks).schema(schema).option("header", "false").csv(path)
 
 
 def csv_overwrite_sink(df: DataFrame, path: str, header: bool = False, lines_per_file: int = LINES_PER_FILE) -> None:

@@ -126,3 +126,20 @@ def test_ranked_and_conditional_reports_plan_without_joins(sales, spark, tables_
         plan = _plan(df)
         assert "Join" not in plan and "EvalPython" not in plan
         assert plan.count("FileScan") == 1
+
+
+def test_inferred_scan_names_types_and_splits(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "lines.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("Item,Qty,Price,Note\n" + '"rice, ""long""",3,1.50,\n' * 20_000 + "tea,,2.00, x \n")
+    whole, split = csv_files.csv_scan_inferred(spark, path), csv_files.csv_scan_inferred(spark, path, line_breaks=False)
+    for df in (whole, split):
+        assert df.dtypes == [("Item", "string"), ("Qty", "int"), ("Price", "double"), ("Note", "string")]
+        assert df.count() == 20_001 and df.where("Item = 'rice, \"long\"' AND Note IS NULL").count() == 20_000
+        assert df.where("Qty IS NULL").collect() == [("tea", None, 2.0, " x ")]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        assert whole.rdd.getNumPartitions() == 1 < csv_files.csv_scan_inferred(spark, path, line_breaks=False).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
