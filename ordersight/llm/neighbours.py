@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordersight.llm.tables import read_corpus, stored
 
@@ -76,6 +77,7 @@ def axis_codes(unit: np.ndarray, table: int, widths: list[int], probes: int) ->
 
 def on_sphere(x: np.ndarray, longest: np.ndarray, is_query: bool) -> np.ndarray:
     """Unit vectors with one more coordinate: 0 for queries, what is missing to ``longest`` for points."""
+    x = x.astype(float)
     x = x / (np.linalg.norm(x, axis=1, keepdims=True) if is_query else longest[:, None])
     rest = np.sqrt(np.maximum(0.0, 1 - (x**2).sum(axis=1, keepdims=True)))
     return np.concatenate([x, rest * (not is_query)], axis=1)
@@ -89,26 +91,28 @@ def share_found(queries: np.ndarray, near: np.ndarray, tables: int, widths: list
     return float(met.mean())
 
 
-def _codes(vectors: DataFrame, tables: int, widths: list[int], probes: int, is_query: bool) -> DataFrame:
-    """(id, vector, longest, tab, bucket) of (id, vector, longest) for every table and probe."""
+def _codes(vectors: DataFrame, tables: int, widths: list[int], probes: int, is_query: bool, with_vectors: bool = True) -> DataFrame:
+    """(id, longest, tab, bucket) of (id, vector, longest) for every table and probe, and the vector if wanted."""
+    columns = ["id", "longest", *["vector"] * with_vectors]
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if not len(batch):
                 continue
-            unit = on_sphere(np.stack(batch["vector"].to_numpy()).astype(float), batch["longest"].to_numpy(), is_query)
+            unit = on_sphere(np.stack(batch["vector"].to_numpy()), batch["longest"].to_numpy(), is_query)
             for table in range(tables):
                 codes = axis_codes(unit, table, widths, probes)
                 for k in range(codes.shape[1]):
-                    yield batch.assign(tab=table, bucket=codes[:, k])
+                    yield batch[columns].assign(tab=table, bucket=codes[:, k])
 
-    return vectors.select("id", "vector", "longest").mapInPandas(code, "id bigint, vector array<double>, longest double, tab int, bucket bigint")
+    schema = T.StructType([vectors.schema[c] for c in columns]).add("tab", T.IntegerType()).add("bucket", T.LongType())
+    return vectors.select("id", "vector", "longest").mapInPandas(code, schema)
 
 
 def best_products(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, points: np.ndarray, k: int) -> pd.DataFrame:
     """Each query's ``k`` largest inner products among the points, ties to the smaller id."""
     order = np.argsort(ids, kind="stable")
-    ids, points = ids[order], points[order]
+    ids, points, queries = ids[order], points[order].astype(float), queries.astype(float)
     parts = []
     for at in range(0, len(queries), 500):
         scores = np.einsum("qd,pd->qp", queries[at : at + 500], points)
@@ -166,7 +170,10 @@ def nearest_neighbours(
     nor do rows without an id or with another length than the longest vector's. A query for which the
     tables yield too few candidates is compared with all vectors. Other columns are ignored.
     """
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("asks"))
+    vector = F.col(vector_col)
+    if vectors.schema[vector_col].dataType != T.ArrayType(T.FloatType()):  # single precision is kept, as it takes half the room
+        vector = vector.cast("array<double>")
+    rows = vectors.select(F.col(id_col).alias("id"), vector.alias("vector"), is_query.alias("asks"))
     rows = stored(rows.where(F.col("id").isNotNull() & _usable(F.col("vector"))), "vectors")
     length, count = rows.agg(F.max(F.size("vector")), F.count(F.lit(1))).first()
     spark = vectors.sparkSession
@@ -175,7 +182,7 @@ def nearest_neighbours(
     rows = rows.where(F.size("vector") == length)
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     kept = rows.withColumn("copy", copy).where(F.col("copy") <= k + 1)
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
     sized = stored(kept.select("id", "vector", F.greatest(F.least(norm, F.lit(1e150)), F.lit(1e-150)).alias("norm")), "lengths")
     top = sized.agg(F.max("norm")).first()[0]
     sized = sized.withColumn("span", F.floor((math.log(top) - F.log("norm")) / math.log(LENGTH_RATIO)).cast("int"))
@@ -184,9 +191,9 @@ def nearest_neighbours(
     asking = stored(rows.where("asks").groupBy("vector").agg(F.min("id").alias("id")).withColumn("longest", F.lit(1.0)), "queries")
 
     widths = _fitting_widths(points, asking, count, int(length), k, tables, probes)
-    coded = stored(_codes(points, tables, widths, 1, False), "point-codes")
-    sizes = stored(coded.groupBy("tab", "bucket", "longest").agg(F.ceil(F.count(F.lit(1)) / PART_POINTS).cast("int").alias("parts")), "bucket-sizes")
-    dealt = coded.join(sizes, ["tab", "bucket", "longest"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    places = _codes(points, tables, widths, 1, False, with_vectors=False)
+    sizes = stored(places.groupBy("tab", "bucket", "longest").agg(F.ceil(F.count(F.lit(1)) / PART_POINTS).cast("int").alias("parts")), "bucket-sizes")
+    dealt = _codes(points, tables, widths, 1, False).join(sizes, ["tab", "bucket", "longest"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     asked = _codes(asking, tables, widths, probes, True).drop("longest").join(sizes, ["tab", "bucket"])
     asked = stored(asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))), "query-codes")
 
