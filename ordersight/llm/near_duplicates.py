@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ordersight.llm.components import connected_components
 from ordersight.llm.shingles import Shingler, band_keys, circulant_minhash
-from ordersight.llm.tables import read_corpus, rows_with_ids, stored
+from ordersight.llm.tables import likely_rows, read_corpus, rows_with_ids, stored
 from ordersight.llm.workers import gives_memory_back
 
 BAND_ROWS = 6
@@ -135,8 +135,8 @@ def near_duplicate_components(
     )
 
     placed = classes.select("id", (F.col("n") + DOCUMENT_WEIGHT).alias("weight"), F.explode("bands").alias("bucket"))
-    shared = stored(placed.groupBy("bucket").count().where("count > 1").select(F.col("bucket").alias("id")), "shared-buckets")
-    sharing = rows_with_ids(placed.select(F.col("bucket").alias("id"), F.col("id").alias("member"), "weight"), shared)
+    shared = placed.groupBy("bucket").count().where("count > 1").select(F.col("bucket").alias("id"))
+    sharing = likely_rows(placed.select(F.col("bucket").alias("id"), F.col("id").alias("member"), "weight"), shared)
     sharing = stored(sharing.select(F.col("member").alias("id"), "weight", F.col("id").alias("bucket")), "near-sharing")
     buckets = (
         sharing.groupBy("bucket")
@@ -144,6 +144,7 @@ def near_duplicate_components(
             F.min("id").alias("lead"), F.count(F.lit(1)).alias("members"), F.sum("weight").alias("total"),
             F.bit_xor(F.xxhash64("id")).alias("same_a"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("same_b"),
         )
+        .where("members > 1")
         .groupBy("lead", "members", "total", "same_a", "same_b")
         .agg(F.min("bucket").alias("bucket"))
         .select("bucket", "lead", "total")

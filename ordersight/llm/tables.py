@@ -29,11 +29,10 @@ def read_corpus(spark: SparkSession, tables_dir: str, name: str = "documents") -
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``id`` is in ``ids``, which has each once, without shuffling the others.
+def likely_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is in ``ids``, and perhaps some others, without any shuffle of rows.
 
-    A bitmap of hashed ids, of 4 MB at most, goes to all tasks and drops nearly all other rows. The ids
-    themselves, which may be many, are joined to what is left; the plan is the same at every size.
+    A bitmap of hashed ids, of 4 MB at most, goes to all tasks; the plan is the same at every size.
     """
 
     def place(table: DataFrame) -> DataFrame:
@@ -42,5 +41,9 @@ def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
     maps = place(ids).groupBy("_map").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
     byte = F.conv(F.hex(F.substring("_bits", F.floor(F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    likely = place(rows).join(F.broadcast(maps), "_map").where(F.getbit(byte, F.col("_bit") % 8) == 1).select(rows.columns)
-    return likely.join(ids.select("id").hint("merge"), "id")  # Spark would do a semi-join first, before rows are dropped
+    return place(rows).join(F.broadcast(maps), "_map").where(F.getbit(byte, F.col("_bit") % 8) == 1).select(rows.columns)
+
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is in ``ids``, which has each once; nearly all others are dropped before the shuffle."""
+    return likely_rows(rows, ids).join(ids.select("id").hint("merge"), "id")  # Spark would do a semi-join first, before rows are dropped
