@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordersight.llm.tables import read_corpus
@@ -179,6 +180,7 @@ def pack_documents(
     with_ids: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
+    prompt_col: str | None = None,
 ) -> DataFrame:
     """Tokenize documents and pack them into sequences; one row per piece of a document.
 
@@ -186,7 +188,8 @@ def pack_documents(
     checksum ``ids_crc32``, the document's ``doc_tokens``, the ``sequence_id`` and the
     ``offset`` there, and with ``with_ids`` the ids themselves. Every document ends with
     ``end_id``, so NULL and empty texts still give one token. All tokens of a document bear
-    loss. Rows that repeat an id are packed as documents of their own. Other columns are
+    loss, except those of ``prompt_col``, which come before the text's; pieces then also tell their
+    ``loss_tokens``, which are always their last ones. Rows that repeat an id are packed as documents of their own. Other columns are
     ignored; an empty table gives an empty result. The tokenizer file, whose tokens must not
     cross white space, is read where this function runs and sent to the tasks.
     """
@@ -196,6 +199,7 @@ def pack_documents(
     fields = [
         T.StructField(id_col, docs.schema[id_col].dataType),
         *[T.StructField(c, T.LongType()) for c in ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")],
+        *([T.StructField("loss_tokens", T.LongType())] if prompt_col else []),
         *([T.StructField("ids", T.ArrayType(T.IntegerType()))] if with_ids else []),
     ]
 
@@ -210,29 +214,33 @@ def pack_documents(
 
         def place(pieces: Iterator[tuple]) -> None:
             for key, start, length, sequence, offset in pieces:
-                doc_id, ids, left = waiting[key]
+                doc_id, ids, left, loss = waiting[key]
                 part = ids[start : start + length]
-                made.append((doc_id, start, length, zlib.crc32(part), len(ids), sequence, offset, part if with_ids else None))
+                bears = min(length, max(0, start + length - len(ids) + loss))
+                made.append((doc_id, start, length, zlib.crc32(part), len(ids), sequence, offset, bears, part if with_ids else None))
                 if left == length:
                     del waiting[key]
                 else:
-                    waiting[key] = (doc_id, ids, left - length)
+                    waiting[key] = (doc_id, ids, left - length, loss)
 
         def rows() -> pa.RecordBatch:
             columns = list(zip(*made, strict=True))
-            arrays = [pa.array(columns[0], kind), *[pa.array(c, pa.int64()) for c in columns[1:7]]]
+            arrays = [pa.array(columns[0], kind), *[pa.array(c, pa.int64()) for c in columns[1 : 8 if prompt_col else 7]]]
             if with_ids:
                 ends = np.concatenate(([0], np.cumsum(columns[2]))).astype(np.int32)
-                arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(columns[7]).view(np.int32))))
+                arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(columns[8]).view(np.int32))))
             made.clear()
             return pa.RecordBatch.from_arrays(arrays, [f.name for f in fields])
 
         for batch in batches:
             kind = batch.schema.field(0).type
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for doc_id, text, *prompt in zip(batch.column(0).to_pylist(), *batch.columns[1:], strict=True):
                 ids = np.append(tokenizer.encode(text.as_py() or ""), end)
-                waiting[number] = (doc_id, ids, len(ids))
-                place(packer.add(number, len(ids), len(ids)))
+                loss = len(ids)
+                if prompt:
+                    ids = np.concatenate([tokenizer.encode(prompt[0].as_py() or ""), ids])
+                waiting[number] = (doc_id, ids, len(ids), loss)
+                place(packer.add(number, len(ids), loss))
                 number += 1
                 while len(packer.keys) >= POOL:
                     place(packer.fill())
@@ -243,7 +251,19 @@ def pack_documents(
         if made:
             yield rows()
 
-    return docs.select(id_col, text_col).mapInArrow(pack, T.StructType(fields))
+    return docs.select(id_col, text_col, *[prompt_col] * bool(prompt_col)).mapInArrow(pack, T.StructType(fields))
+
+
+def replies(conversations: DataFrame) -> DataFrame:
+    """(conv_id, turn, prompt, response): every assistant turn that directly follows a user's.
+
+    Turns meet by conversation and number, so a long conversation is spread over tasks. Of turns that share
+    a number and role, the one with the smallest text counts; those without a number or text are left out.
+    """
+    turns = conversations.where("turn IS NOT NULL AND text IS NOT NULL").groupBy("conv_id", "turn", "role").agg(F.min("text").alias("text"))
+    asked = turns.where("role = 'user'").select("conv_id", (F.col("turn") + 1).alias("turn"), F.col("text").alias("prompt"))
+    answers = turns.where("role = 'assistant'").select("conv_id", "turn", F.col("text").alias("response"))
+    return asked.join(answers, ["conv_id", "turn"])
 
 
 def default_tokenizer_file() -> str:
