@@ -26,7 +26,7 @@ KEPT_LISTS = 2
 LIST_SCHEMA = "run string, rows long"
 
 
-def _remove(spark: SparkSession, folder: str) -> None:
+def remove_folder(spark: SparkSession, folder: str) -> None:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
@@ -79,7 +79,7 @@ class KeyedTable:
             self._merged_away += [(batch_id, n) for n in similar if n in self._written]
         spark.createDataFrame(list(runs.items()), LIST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/lists/batch={batch_id}")
         for at, name in [m for m in self._merged_away if m[0] <= batch_id - KEPT_LISTS]:
-            _remove(spark, f"{self.path}/runs/{name}")
+            remove_folder(spark, f"{self.path}/runs/{name}")
             self._merged_away.remove((at, name))
 
     def batch_rows(self, spark: SparkSession, batch_id: int) -> DataFrame:
