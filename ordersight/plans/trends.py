@@ -90,27 +90,63 @@ def category_price_bands(sales: DataFrame) -> DataFrame:
     )
 
 
+CUBE = ("order_year", "country", "product_category", "website")
+# Orders of the four dimensions whose beginnings are all sixteen subsets.
+CUBE_ORDERS = ((0, 1, 2, 3), (1, 2, 3, 0), (2, 3, 0, 1), (3, 0, 1, 2), (0, 2, 1, 3), (1, 3, 0, 2))
+
+
+def _level(kept: tuple[int, ...]) -> int:
+    """The number of a subset: 8, 4, 2 and 1 for the dimensions that are left out."""
+    return sum(8 >> d for d in range(len(CUBE)) if d not in kept)
+
+
+def _first_of_customer(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``new_<level>``: 1 on one row of each customer and combination at that level, else 0.
+
+    Rows are sorted within their customer; where the first few dimensions change, a combination of these begins.
+    """
+    known: set[int] = set()
+    for order in CUBE_ORDERS:
+        names = [CUBE[d] for d in order]
+        row_before = F.lag(F.struct(*names)).over(Window.partitionBy("customer_id").orderBy(*names))
+        rows = rows.withColumn("before", row_before)
+        begins, columns = F.col("before").isNull(), {}
+        for n in range(len(order) + 1):
+            if n:
+                begins = begins | ~F.col(names[n - 1]).eqNullSafe(F.col(f"before.{names[n - 1]}"))
+            level = _level(order[:n])
+            if level not in known:
+                known.add(level)
+                columns[f"new_{level}"] = (begins & F.col("customer_id").isNotNull()).cast("int")
+        rows = rows.withColumns(columns).drop("before")
+    return rows
+
+
 def sales_cube(sales: DataFrame) -> DataFrame:
     """Paid revenue, units, lines and customers for every subset of year, country, category and website.
 
     ``level`` adds 8, 4, 2 and 1 for a year, country, category and website that is left out: 0 is the
-    finest level and 15 the grand total. Lines are first summed per customer and finest combination,
-    so only those sums are multiplied by the sixteen subsets.
+    finest level and 15 the grand total. Each customer is marked once per combination, so that customers can be
+    summed like units, and only the sums of the finest combinations are multiplied by the sixteen subsets.
     """
-    dimensions = ["order_year", "country", "product_category", "website"]
-    finest = (
+    levels = range(1 << len(CUBE))
+    by_customer = (
         sales.where(paid())
-        .groupBy(F.year("order_date").alias("order_year"), *dimensions[1:], "customer_id")
+        .groupBy(F.year("order_date").alias("order_year"), *CUBE[1:], "customer_id")
         .agg(F.sum(line_amount()).alias("amount"), F.sum("qty").alias("units"), F.count(F.lit(1)).alias("lines"))
     )
+    finest = _first_of_customer(by_customer).groupBy(*CUBE).agg(
+        F.sum("amount").alias("amount"), F.sum("units").alias("units"), F.sum("lines").alias("lines"),
+        F.array(*[F.sum(f"new_{level}") for level in levels]).alias("new"),
+    )
+    subsets = [
+        F.struct(F.lit(level).alias("level"), *[(F.lit(None) if level & 8 >> d else F.col(c)).alias(c) for d, c in enumerate(CUBE)], F.col("new")[level].alias("new"))
+        for level in levels
+    ]
     return (
-        finest.cube(*dimensions)
+        finest.select("amount", "units", "lines", F.inline(F.array(*subsets)))
+        .groupBy("level", *CUBE)
         .agg(
-            F.grouping_id().cast("int").alias("level"),
-            round_money(F.sum("amount")).alias("sales"),
-            F.sum("units").alias("qty"),
-            F.sum("lines").alias("transactions"),
-            F.count_distinct("customer_id").alias("customers"),
+            round_money(F.sum("amount")).alias("sales"), F.sum("units").alias("qty"), F.sum("lines").alias("transactions"), F.sum("new").alias("customers"),
         )
-        .select("level", *dimensions, "sales", "qty", "transactions", "customers")
     )

@@ -8,10 +8,14 @@ unaggregated rows and a cross join. These tests read the physical plans.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordersight import jobs
+from ordersight.plans import trends
+from tests.edge_rows import edge_sales
 
 LAZY_JOBS = [
     "derive_order_year", "derive_order_hour", "derive_time_sales", "top_countries_by_sales",
@@ -77,3 +81,16 @@ def test_status_filter_is_pushed_into_every_report_scan(spark, tables_small):
     for name in ("top_countries_by_sales", "busiest_dates", "top_products_by_year", "website_successes"):
         plan = _plan(getattr(jobs, name)(spark, tables_small))
         assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(payment_txn_success,Y\)", plan), name
+
+
+def test_sales_cube_counts_customers_without_copying_their_rows(spark, tmp_path):
+    sales = edge_sales(spark, str(tmp_path))
+    sales = sales.union(sales.withColumn("customer_id", F.lit(None).cast("bigint"))).union(sales.withColumn("country", F.lit("Peru")))
+    cube = trends.sales_cube(sales)
+    assert "Expand" not in cube._jdf.queryExecution().executedPlan().toString()
+    dimensions = ["order_year", "country", "product_category", "website"]
+    direct = sales.where("payment_txn_success = 'Y'").withColumn("order_year", F.year("order_date")).cube(*dimensions).agg(
+        F.grouping_id().alias("level"), F.count_distinct("customer_id").alias("customers")
+    )
+    want = Counter(tuple(r) for r in direct.select("level", *dimensions, "customers").collect())
+    assert Counter(tuple(r) for r in cube.select("level", *dimensions, "customers").collect()) == want
