@@ -10,6 +10,19 @@ from ordersight.functions.money import failed, paid
 
 CATEGORICAL = ("payment_type", "website", "country", "product_category")
 NUMERIC = ("qty", "price", "order_hour", "order_month", "order_dow", "line_amount")
+ROWS_PER_TASK = 200_000
+
+
+def spread_for_training(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``rows`` in partitions of about ``rows_per_task`` at most.
+
+    Training keeps its rows in memory, where they take many times the room of a compressed file, and reads them for every
+    level of every tree. Tables that fit one task stay as they are.
+    """
+    count = rows.count()
+    if count <= rows_per_task:
+        return rows
+    return rows.repartition(max(-(-count // rows_per_task), rows.sparkSession.sparkContext.defaultParallelism))
 
 
 def failure_features(sales: DataFrame) -> DataFrame:
@@ -55,10 +68,11 @@ def payment_failure_model(
         indexer,
         Imputer(inputCols=list(NUMERIC), outputCols=imputed, strategy="median"),
         VectorAssembler(inputCols=indexed + imputed, outputCol="features", handleInvalid="keep"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth, maxBins=max_bins, seed=11),
     ]
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(score).select(
+    prepare = Pipeline(stages=stages).fit(train)
+    trees = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth, maxBins=max_bins, seed=11)
+    model = trees.fit(spread_for_training(prepare.transform(train).select("features", "label")))
+    scored = model.transform(prepare.transform(score)).select(
         "payment_txn_id", vector_to_array("probability")[1].alias("p")
     )
     return scored.groupBy("payment_txn_id").agg(F.avg("p").cast("double").alias("failure_probability"))

@@ -42,6 +42,14 @@ def test_failure_model_auc_on_2021(sales):
     assert auc([(r["failure_probability"], r["failed"]) for r in rows]) >= 0.70
 
 
+def test_training_rows_are_spread_however_few_files_hold_them(spark):
+    one_file = spark.range(50_000, numPartitions=1)
+    spread = models.spread_for_training(one_file, rows_per_task=5_000)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 50_000 and max(sizes) <= 5_500
+    assert models.spread_for_training(one_file, rows_per_task=50_000) is one_file
+
+
 def test_segments_cover_paying_customers(sales):
     seg = customers.customer_segments(sales, k=4)
     got = seg.collect()
