@@ -39,9 +39,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it."""
-    copies = stored(mix_sources(docs).groupBy(F.col("doc_id").alias("of")).agg(F.max("copies").alias("copies")).where("copies > 0"), "copies")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("of")))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    taken = mix_sources(docs, whole_rows=True).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

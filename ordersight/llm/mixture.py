@@ -96,6 +96,7 @@ def mix_sources(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    whole_rows: bool = False,
 ) -> DataFrame:
     """One row per document with ``size`` in words and ``copies``, how often the mix takes it.
 
@@ -103,21 +104,22 @@ def mix_sources(
     source comes within half of one document of its target. The choice depends on ids
     alone, so reruns agree; rows that repeat an id are taken or left together. NULL and
     empty texts have size 0; documents without a source form one source. Other columns
-    are ignored; an empty table gives an empty result.
+    are ignored, unless ``whole_rows`` asks for each document's row as the struct ``row``, which
+    needs no shuffle of the texts; an empty table gives an empty result.
     """
-    rows = stored(
-        docs.select(
-            F.col(id_col).alias("id"),
-            F.col(source_col).alias("source"),
-            F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            F.shiftrightunsigned(F.xxhash64(F.col(id_col)), 64 - LEVELS * LEVEL_BITS).alias("hash"),
-        ),
-        "mix-sizes",
-    )
+    measured = [
+        F.col(id_col).alias("id"),
+        F.col(source_col).alias("source"),
+        F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.shiftrightunsigned(F.xxhash64(F.col(id_col)), 64 - LEVELS * LEVEL_BITS).alias("hash"),
+    ]
+    rows = stored(docs.select(*measured), "mix-sizes")
     found = _thresholds(rows, source_targets(rows, weights, share, most_repeats)).withColumnRenamed("source", "of")
     extra = (F.col("hash") < F.col("threshold")).cast("int")
+    if whole_rows:
+        rows = docs.select(*measured, F.struct(*docs.columns).alias("row"))
     return rows.join(found, F.col("source").eqNullSafe(F.col("of"))).select(
-        F.col("id").alias(id_col), "size", "source_size", "target", (F.col("copies") + extra).alias("copies")
+        F.col("id").alias(id_col), "size", "source_size", "target", (F.col("copies") + extra).alias("copies"), *["row"] * whole_rows
     )
 
 
