@@ -14,6 +14,7 @@ gives the same sequences.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import unicodedata
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,16 +35,16 @@ from ordersight.llm.workers import gives_memory_back
 POOL = 256
 ROWS_OUT = 1000
 IDS_OUT = 1_000_000
-KNOWN_WORDS = 150_000
+TEXT_AT_ONCE = 4_000_000
 SEQUENCES_PER_PARTITION = 1 << 32
 
 
 class WordTokenizer:
     """Ids of texts under a byte-level BPE whose words end in a marker and never hold white space.
 
-    Words repeat, so each distinct one is encoded once and remembered, up to a bound. New words
-    go through the same merges in tiktoken, whose encoder is about ten times faster here; the
-    marker becomes a zero byte. Words that hold one, or a special token, are left to tokenizers.
+    Words repeat, so each distinct one of the texts at hand is encoded once. That goes through the
+    same merges in tiktoken, whose encoder is about ten times faster here; the marker becomes a
+    zero byte. Words that hold one, or a special token, are left to tokenizers.
     """
 
     def __init__(self, definition: str):
@@ -53,7 +55,7 @@ class WordTokenizer:
         self.definition = definition
         parts = json.loads(definition)
         marker = parts["model"]["end_of_word_suffix"]
-        self.special = [t["content"].encode() for t in parts["added_tokens"]] + [b"\0"]
+        self.special = [t["content"] for t in parts["added_tokens"]] + ["\0"]
         alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())  # printable bytes stand for themselves, then come the rest
         printable = {ord(c) for c in alphabet if ord(c) < 256}
         byte_of = dict(zip(alphabet, [*sorted(printable), *(b for b in range(256) if b not in printable)], strict=True))
@@ -67,7 +69,6 @@ class WordTokenizer:
         self.encoder = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
         pattern = parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")
         self.pieces = regex.compile(pattern + r"|\n")
-        self.known: dict[bytes, bytes] = {}
 
     @functools.cached_property
     def tokenizer(self):
@@ -76,31 +77,45 @@ class WordTokenizer:
 
         return Tokenizer.from_str(self.definition)
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Remember the ids of new words, as little-endian 32-bit numbers."""
-        lines = b"\n".join(words)
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word, all encoded as lines of one text."""
+        lines = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "\n")[0].as_py()
+        left: dict[int, list[int]] = {}
         if any(s in lines for s in self.special):
-            for word in [w for w in words if any(s in w for s in self.special)]:
-                ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-                self.known[word] = np.array(ids, dtype="<u4").tobytes()
-            words = [w for w in words if w not in self.known]
-            lines = b"\n".join(words)
-        text = unicodedata.normalize("NFC", lines.decode()).replace("Σ", "σ").lower()
-        pieces = "\0".join([*self.pieces.findall(text), "\n"]) + "\0"
-        ids = np.array(self.encoder.encode_ordinary(pieces), dtype="<u4")
-        ends = (4 * np.flatnonzero(ids == self.line_end)).tolist()
-        packed = ids.tobytes()
-        self.known.update((w, packed[i:j]) for w, i, j in zip(words, [0, *[e + 4 for e in ends]], ends, strict=False))
-
-    def encode(self, text: str) -> np.ndarray:
-        words = text.encode().split()
-        new = set(words).difference(self.known)
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known.clear()
-            new = set(words)
-        if new:
-            self._learn(list(new))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<u4")
+            plain = words.to_pylist()
+            for i, word in enumerate(plain):
+                if any(s in word for s in self.special):
+                    left[i] = self.tokenizer.encode(word, add_special_tokens=False).ids
+                    plain[i] = ""
+            lines = "\n".join(plain)
+        text = unicodedata.normalize("NFC", lines).replace("Σ", "σ").lower()
+        ids = self.encoder.encode_to_numpy("\0".join([*self.pieces.findall(text), "\n"]) + "\0")
+        ends = np.flatnonzero(ids == self.line_end)[: len(words)]
+        offsets = np.concatenate(([0], ends - np.arange(len(ends)))).astype(np.int32)
+        encoded = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids[ids != self.line_end]))
+        if left:
+            order = np.arange(len(words))
+            order[list(left)] = len(words) + np.arange(len(left))
+            encoded = pa.concat_arrays([encoded, pa.array(left.values(), encoded.type)]).take(pa.array(order))
+        return encoded
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; NULL has none."""
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
+        distinct = words.flatten().dictionary_encode()
+        encoded = self._encode_words(distinct.dictionary).take(distinct.indices)
+        ids = encoded.flatten().to_numpy()
+        ends = encoded.offsets.to_numpy()[words.offsets.to_numpy()].tolist()
+        return [ids[i:j] for i, j in itertools.pairwise(ends)]
+
+
+def text_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of about ``TEXT_AT_ONCE`` bytes of text; the first column holds none."""
+    sizes = sum(pc.binary_length(c.fill_null("")).to_numpy().astype(np.int64) for c in batch.columns[1:])
+    ends = np.flatnonzero(np.diff(np.cumsum(sizes) // TEXT_AT_ONCE, append=-1)) + 1
+    for start, end in itertools.pairwise([0, *ends.tolist()]):
+        yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 class Packer:
@@ -232,13 +247,12 @@ def pack_documents(
             made.clear()
             return pa.RecordBatch.from_arrays(arrays, [f.name for f in fields])
 
-        for batch in batches:
-            kind = batch.schema.field(0).type
-            for doc_id, text, *prompt in zip(batch.column(0).to_pylist(), *batch.columns[1:], strict=True):
-                ids = np.append(tokenizer.encode(text.as_py() or ""), end)
-                loss = len(ids)
-                if prompt:
-                    ids = np.concatenate([tokenizer.encode(prompt[0].as_py() or ""), ids])
+        for part in itertools.chain.from_iterable(map(text_parts, batches)):
+            kind = part.schema.field(0).type
+            for doc_id, text, *prompt in zip(part.column(0).to_pylist(), *map(tokenizer.encode, part.columns[1:]), strict=True):
+                ids = np.concatenate([*prompt, text, end])
+                loss = len(text) + 1
+                del prompt, text  # they would keep the ids of the whole part
                 waiting[number] = (doc_id, ids, len(ids), loss)
                 place(packer.add(number, len(ids), loss))
                 number += 1
