op3_embedding_neighbours: hash each vector once, keep only the best candidates

Symptom: Finding the neighbours took 11,734 CPU seconds per GB; Python used 7,884 and the JVM 3,577 task seconds per GB.
Evidence: Every vector was hashed twice, once to size the buckets and once to deal them out. Each of thousands of small buckets went through pandas, and 11.5 million candidate rows were shuffled to remove repeats.
Fix: The codes of a vector are stored with it and spread over the tables by Spark. Buckets are ranked in Arrow, and a dense rank drops candidates that can't be among a query's best before the shuffle.
Effect: at 0.6 GB of input CPU 570 -> 346 s, shuffle 1.06 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.22 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 241 -> 241 MB; at 6 GB of input CPU 4700 -> 2165 s, shuffle 11.24 -> 7.96 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 2.22 GB, longest task 124 -> 41 s, peak JVM execution memory of a task 570 -> 370 MB; with hot keys, at 0.6 GB of input CPU 513 -> 344 s, shuffle 0.88 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.19 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 241 -> 208 MB.

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,10 +29,12 @@ from ordersight.llm.tables import read_corpus, stored
 BUCKET_POINTS = 400
 PART_POINTS = 5_000
 QUERY_BLOCK = 2_000
+HASHED_AT_ONCE = 1_000
 TRIED_QUERIES = 100
 MIN_FOUND = 0.98
 LENGTH_RATIO = 1.2
 FOUND = "query bigint, vec_id bigint, score double"
+FOUND_IN_ARROW = pa.schema({"query": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -91,36 +94,42 @@ def share_found(queries: np.ndarray, near: np.ndarray, tables: int, widths: list
     return float(met.mean())
 
 
-def _codes(vectors: DataFrame, tables: int, widths: list[int], probes: int, is_query: bool, with_vectors: bool = True) -> DataFrame:
-    """(id, longest, tab, bucket) of (id, vector, longest) for every table and probe, and the vector if wanted."""
-    columns = ["id", "longest", *["vector"] * with_vectors]
+def _coded(vectors: DataFrame, tables: int, widths: list[int], probes: int, is_query: bool) -> DataFrame:
+    """(id, vector, longest) with ``codes``: the likeliest code in every table, then the next likeliest, up to ``probes`` of each."""
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if not len(batch):
-                continue
-            unit = on_sphere(np.stack(batch["vector"].to_numpy()), batch["longest"].to_numpy(), is_query)
-            for table in range(tables):
-                codes = axis_codes(unit, table, widths, probes)
-                for k in range(codes.shape[1]):
-                    yield batch[columns].assign(tab=table, bucket=codes[:, k])
+            for at in range(0, len(batch), HASHED_AT_ONCE):
+                some = batch[at : at + HASHED_AT_ONCE]
+                unit = on_sphere(np.stack(some["vector"].to_numpy()), some["longest"].to_numpy(), is_query)
+                codes = np.stack([axis_codes(unit, table, widths, probes) for table in range(tables)], axis=2)
+                yield some.assign(codes=list(codes.reshape(len(some), -1)))
 
-    schema = T.StructType([vectors.schema[c] for c in columns]).add("tab", T.IntegerType()).add("bucket", T.LongType())
-    return vectors.select("id", "vector", "longest").mapInPandas(code, schema)
+    rows = vectors.select("id", "vector", "longest")
+    return rows.mapInPandas(code, T.StructType([*rows.schema.fields, T.StructField("codes", T.ArrayType(T.LongType()))]))
 
 
-def best_products(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, points: np.ndarray, k: int) -> pd.DataFrame:
-    """Each query's ``k`` largest inner products among the points, ties to the smaller id."""
+def _places(coded: DataFrame, tables: int, *columns: str) -> DataFrame:
+    """The columns, tab and bucket: a row for every code."""
+    places = coded.select(*columns, F.posexplode("codes").alias("at", "bucket"))
+    return places.select(*columns, (F.col("at") % tables).alias("tab"), "bucket")
+
+
+def best_products(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, points: np.ndarray, k: int) -> dict[str, np.ndarray]:
+    """Columns query, vec_id and score: each query's ``k`` largest inner products among the points, ties to the smaller id."""
     order = np.argsort(ids, kind="stable")
     ids, points, queries = ids[order], points[order].astype(float), queries.astype(float)
-    parts = []
+    near, values = [], []
     for at in range(0, len(queries), 500):
         scores = np.einsum("qd,pd->qp", queries[at : at + 500], points)
         best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        parts.append(pd.DataFrame({
-            "query": np.repeat(query_ids[at : at + 500], best.shape[1]), "vec_id": ids[best].ravel(), "score": np.take_along_axis(scores, best, 1).ravel(),
-        }))
-    return pd.concat(parts) if parts else pd.DataFrame({"query": [], "vec_id": [], "score": []})
+        near.append(ids[best])
+        values.append(np.take_along_axis(scores, best, 1))
+    return {"query": np.repeat(query_ids, near[0].shape[1]), "vec_id": np.concatenate(near).ravel(), "score": np.concatenate(values).ravel()}
+
+
+def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return rows["id"].to_numpy(), rows["vector"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
 
 
 def _usable(vector: Column) -> Column:
@@ -136,7 +145,7 @@ def _compared(points: DataFrame, some: pd.DataFrame, k: int) -> DataFrame:
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield best_products(query_ids, wanted, batch["id"].to_numpy(), np.stack(batch["vector"]), k)
+                yield pd.DataFrame(best_products(query_ids, wanted, batch["id"].to_numpy(), np.stack(batch["vector"]), k))
 
     return points.mapInPandas(compare, FOUND)
 
@@ -191,19 +200,23 @@ def nearest_neighbours(
     asking = stored(rows.where("asks").groupBy("vector").agg(F.min("id").alias("id")).withColumn("longest", F.lit(1.0)), "queries")
 
     widths = _fitting_widths(points, asking, count, int(length), k, tables, probes)
-    places = _codes(points, tables, widths, 1, False, with_vectors=False)
-    sizes = stored(places.groupBy("tab", "bucket", "longest").agg(F.ceil(F.count(F.lit(1)) / PART_POINTS).cast("int").alias("parts")), "bucket-sizes")
-    dealt = _codes(points, tables, widths, 1, False).join(sizes, ["tab", "bucket", "longest"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    asked = _codes(asking, tables, widths, probes, True).drop("longest").join(sizes, ["tab", "bucket"])
+    coded = stored(_coded(points, tables, widths, 1, False), "point-codes")
+    sizes = stored(_places(coded, tables, "longest").groupBy("tab", "bucket", "longest").agg(F.ceil(F.count(F.lit(1)) / PART_POINTS).cast("int").alias("parts")), "bucket-sizes")
+    dealt = _places(coded, tables, "id", "longest", "vector").join(sizes, ["tab", "bucket", "longest"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    asked = _places(_coded(asking, tables, widths, probes, True), tables, "id", "vector").join(sizes, ["tab", "bucket"])
     asked = stored(asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))), "query-codes")
 
-    def rank(own: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
-        if not len(own) or not len(near):
-            return pd.DataFrame({"query": [], "vec_id": [], "score": []})
-        return best_products(own["id"].to_numpy(), np.stack(own["vector"]), near["id"].to_numpy(), np.stack(near["vector"]), k + 1)
+    def rank(own: pa.Table, near: pa.Table) -> pa.Table:
+        if not own.num_rows or not near.num_rows:
+            return FOUND_IN_ARROW.empty_table()
+        return pa.table(best_products(*_ids_and_vectors(own), *_ids_and_vectors(near), k + 1), FOUND_IN_ARROW)
 
     keys = ["tab", "bucket", "longest", "part"]
-    found = stored(asked.groupBy(*keys).cogroup(dealt.groupBy(*keys)).applyInPandas(rank, FOUND).distinct(), "candidates")
+    nearest = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    met = asked.groupBy(*keys).cogroup(dealt.groupBy(*keys)).applyInArrow(rank, FOUND)
+    # Tables find the same points again. A dense rank counts them once, so each task drops what can't be among the best before the shuffle.
+    best = met.withColumn("place", F.dense_rank().over(nearest)).where(F.col("place") <= k + 1).drop("place")
+    found = stored(best.distinct(), "candidates")
 
     enough = found.groupBy("query").count().where(F.col("count") >= min(k + 1, count)).select(F.col("query").alias("id"))
     short = stored(asking.join(enough, "id", "left_anti").withColumn("block", F.pmod(F.xxhash64("id"), F.lit(1 + count // (20 * QUERY_BLOCK)))), "short-queries")
@@ -211,7 +224,6 @@ def nearest_neighbours(
         some = short.where(F.col("block") == block).toPandas()
         found = found.union(stored(_compared(points, some, k + 1), "compared")).distinct()
 
-    nearest = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     answers = found.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1)
     names = asking.select(F.col("id").alias("query"), "vector")
     every = rows.where("asks").select(F.col("id").alias("query_id"), "vector").join(names, "vector").select("query_id", "query")
