product_recommendations: gather the items of an order once

Symptom: Recommending products shuffled 113 MB and read 153 MB of shuffled data for a table of 0.03 GB, and took 891 CPU seconds per GB.
Evidence: Counting pairs shuffled the orders' items for their number, for a join with large orders, and for each side of the join with themselves. The customers' distinct purchases were computed twice, first to count them.
Fix: Items are shuffled by order once and paired where they are; only those of orders with over 256 products are shuffled again to be split. The distinct purchases are stored once and read back.
Effect: at 1 GB of input CPU 570 -> 453 s, shuffle 1.22 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.22 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2330 -> 1955 s, shuffle 7.32 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.34 GB, longest task 69 -> 67 s, peak JVM execution memory of a task 1107 -> 1040 MB; with hot keys, at 1 GB of input CPU 551 -> 479 s, shuffle 1.06 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 37 -> 39 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -7,7 +7,7 @@ its distinct products before any shuffle of pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersight.functions.money import paid
@@ -35,37 +35,31 @@ def co_occurrence_counts(
 
     Basket items are joined with themselves on the basket. A basket's pairs are
     what the output must count, so they are emitted once per (basket, pair)
-    and summed with a partial and final aggregate. A large basket would still
-    put all of its pairs into one task, so a basket with more than
+    and summed with a partial and final aggregate. Items are shuffled by basket
+    once, to count each basket's items, and joined where they are. A large basket
+    would put all of its pairs into one task that way, so a basket with more than
     ``items_per_split`` items is split: its left-hand items are spread over
     ``ceil(n / items_per_split)`` hash splits and its right-hand items are
     copied to every split, so each task pairs at most ``items_per_split`` items
-    with the basket's n items. Baskets below the threshold are not copied.
+    with the basket's n items. Only the items of such baskets are shuffled again.
     """
     a, b = names
-    # Only baskets above the threshold get splits; the set of such baskets is a
-    # partial-aggregated count, and Spark's size-checked join selection
-    # broadcasts it when it is small (usually it is empty).
-    large = (
-        items.groupBy(basket)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > F.lit(items_per_split))
-    )
-    sized = items.join(large, basket, "left").withColumn(
-        "_splits",
-        F.when(F.col("_n").isNull(), F.lit(1)).otherwise(F.ceil(F.col("_n") / F.lit(items_per_split))).cast("int"),
-    )
-    left = sized.select(
+    sized = items.where(F.col(basket).isNotNull()).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(basket)))
+    small = sized.where(F.col("_n") <= items_per_split)
+    near = small.select(basket, F.col(item).alias(a)).join(small.select(basket, F.col(item).alias(b)), basket)
+
+    large = sized.where(F.col("_n") > items_per_split).withColumn("_splits", F.ceil(F.col("_n") / F.lit(items_per_split)).cast("int"))
+    left = large.select(
         basket,
         F.pmod(F.xxhash64(item), F.col("_splits")).cast("int").alias("_split"),
         F.col(item).alias(a),
     )
-    right = sized.select(
+    right = large.select(
         basket,
         F.explode(F.sequence(F.lit(0), F.col("_splits") - 1)).alias("_split"),
         F.col(item).alias(b),
     )
-    pairs = left.join(right, [basket, "_split"]).where(F.col(a) < F.col(b))
+    pairs = near.select(a, b).unionByName(left.join(right, [basket, "_split"]).select(a, b)).where(F.col(a) < F.col(b))
     return pairs.groupBy(a, b).agg(F.count(F.lit(1)).alias(count_name))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ordersight.functions.money import paid
 from ordersight.operators.baskets import product_pair_counts
+from ordersight.session import run_dir
 
 PURCHASES_PER_TASK = 2_000_000
 MATRIX_CELLS = 16_000_000
@@ -58,6 +59,9 @@ def product_recommendations(sales: DataFrame, k: int = 5, purchases_per_task: in
     bought = (
         sales.where(paid() & F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()).select("customer_id", "product_id").distinct()
     )
+    path = run_dir(sales.sparkSession, "purchases")  # counted first, then multiplied
+    bought.write.parquet(path)
+    bought = sales.sparkSession.read.schema(bought.schema).parquet(path)
     purchases, products = bought.agg(F.count(F.lit(1)), F.approx_count_distinct("product_id")).first()
     parts, blocks = -(-purchases // purchases_per_task) or 1, -(-products * products // cells) or 1
     pairs = product_pair_counts(sales)

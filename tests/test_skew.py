@@ -78,3 +78,26 @@ def test_sales_by_country_exact_with_a_hot_country(skewed):
             want[r[11]] = (want[r[11]] or 0) + r[7] * r[8]
     got = dict(reports.sales_by_country(skewed).collect())
     assert got == {k: v.quantize(Decimal("0.01")) for k, v in want.items()}
+
+
+def test_items_of_small_baskets_are_shuffled_by_order_once(spark):
+    sales = spark.createDataFrame([(i % 3, i, "Y") for i in range(10)], "order_id long, product_id long, payment_txn_success string")
+    conf = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in conf}
+    try:
+        for name, value in conf.items():
+            spark.conf.set(name, value)
+        lines = baskets.product_pair_counts(sales)._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    shuffles = [line for line in lines if "Exchange hashpartitioning(order_id" in line and "ReusedExchange" not in line and "_split" not in line]
+    assert len(shuffles) == 2  # one to find distinct items, one to gather baskets
+
+
+def test_pairs_leave_out_missing_ids_and_count_repeated_lines_once(spark):
+    rows = [(1, 1), (1, 1), (1, 2), (1, None), (None, 1), (None, 2), (2, 1), (2, 2), (3, 1)]
+    sales = spark.createDataFrame([(*row, "Y") for row in rows], "order_id long, product_id long, payment_txn_success string")
+    for limit in (1, 256):
+        assert [tuple(row) for row in baskets.product_pair_counts(sales, items_per_split=limit).collect()] == [(1, 2, 2)]
+    assert baskets.product_pair_counts(sales.limit(0)).isEmpty()
