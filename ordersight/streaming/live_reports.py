@@ -31,10 +31,9 @@ RESULT_SCHEMA = "report string, `values` array<string>"
 QUARANTINE_SCHEMA = f"partition int, offset long, key string, value string, {REASON} string, batch long"
 
 
-def report_rows(totals: DataFrame, names: tuple[str, ...] = LIVE_REPORTS) -> DataFrame:
-    """(report, values): every row of the reports, with its columns in order as text."""
-    built = {name: FROM_TOTALS[name](totals) for name in names}
-    rows = [df.select(F.lit(name).alias("report"), F.array(*[F.col(c).cast("string") for c in df.columns]).alias("values")) for name, df in built.items()]
+def report_rows(reports: dict[str, DataFrame]) -> DataFrame:
+    """(report, values): every row of the reports, given by name, with its columns in order as text."""
+    rows = [df.select(F.lit(name).alias("report"), F.array(*[F.col(c).cast("string") for c in df.columns]).alias("values")) for name, df in reports.items()]
     return reduce(DataFrame.unionByName, rows)
 
 
@@ -63,9 +62,11 @@ def live_sales_reports(messages: DataFrame, path: str, checkpoint: str, trigger:
         totals.merge_batch(changed_totals(sales.rows_before(spark, batch_id, arrived, ORDER_KEY), arrived), batch_id)
 
         current = totals.read(spark).persist()
-        report_rows(current).coalesce(1).write.mode("overwrite").parquet(f"{path}/results/batch={batch_id}")
-        export_reports(current, list(LIVE_REPORTS), f"{path}/reports")
-        current.unpersist()
+        reports = {name: FROM_TOTALS[name](current).persist() for name in LIVE_REPORTS}  # short lists, written twice
+        report_rows(reports).coalesce(1).write.mode("overwrite").parquet(f"{path}/results/batch={batch_id}")
+        export_reports(reports, f"{path}/reports")
+        for kept in (*reports.values(), current):
+            kept.unpersist()
         spark.range(1).write.mode("overwrite").parquet(f"{path}/complete/batch={batch_id}")
 
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)

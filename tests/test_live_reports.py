@@ -69,3 +69,15 @@ def test_a_replaced_line_leaves_its_old_groups(spark, scratch_dir):
         run_to_completion(live_reports.live_sales_reports(stream, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", BACKFILL_TRIGGER), 300)
         rows = found(spark, f"{scratch_dir}/out")
         assert [values for (name, values) in rows if name == "sales_by_country"] == [(country, "10.00")]
+
+
+def test_a_batch_builds_each_report_once(spark, scratch_dir, monkeypatch):
+    built = []
+    for name in live_reports.LIVE_REPORTS:
+        build = live_reports.FROM_TOTALS[name]
+        monkeypatch.setitem(live_reports.FROM_TOTALS, name, lambda totals, name=name, build=build: built.append(name) or build(totals))
+    case_messages(spark).write.parquet(f"{scratch_dir}/topic")
+    stream = file_message_stream(spark, f"{scratch_dir}/topic")
+    run_to_completion(live_reports.live_sales_reports(stream, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", BACKFILL_TRIGGER), 300)
+    assert built.count("units_by_time") == built.count("am_pm_sales") == 1
+    assert sorted(os.listdir(f"{scratch_dir}/out/reports")) == sorted(live_reports.LIVE_REPORTS)
